@@ -1,0 +1,228 @@
+"""Independent SQL statements (DuckDB dialect) of what the jobs compute.
+
+They take the flat route on purpose: UNNEST the feed and use ordinary SQL
+windows over whole tables, so they share no logic with the array-based,
+partition-aware Spark code they are compared with in the tests. Each
+statement reads the input tables as views named after them
+(``season_calendar``, ``game_schedule``, ``game_feeds``, ``scenarios``,
+``model_weights``) and is a single query.
+"""
+
+from pitchwise.functions.vocab import LAG_LEVELS, RAW_TYPE_TO_CLASS, TYPES
+
+_CLASS_CASE = "CASE " + " ".join(
+    f"WHEN raw_pitch_type = '{raw}' THEN '{cls}'" for raw, cls in RAW_TYPE_TO_CLASS.items()
+) + " ELSE 'other' END"
+
+
+def _flag(cond: str) -> str:
+    return f"COALESCE(({cond}), false)"
+
+
+_ANY_PLAY = "COALESCE(len(list_filter(allPlays, lambda p: {cond})), 0) > 0"
+
+# Season dates and finished regular-season games.
+SEASON_DATES_SQL = """
+SELECT season,
+       TRY_CAST(seasons[1].regularSeasonStartDate AS DATE) AS start_date,
+       TRY_CAST(seasons[1].regularSeasonEndDate AS DATE) AS end_date
+FROM season_calendar
+"""
+
+_GAMES_CTE = f"""
+dates AS ({SEASON_DATES_SQL}),
+games AS (
+  SELECT d.season, s.game_id, MIN(s.game_date) AS game_date
+  FROM game_schedule s
+  JOIN dates d ON s.game_date >= d.start_date AND s.game_date <= d.end_date
+  WHERE s.status = 'Final'
+    AND (s.home_name IS NULL
+         OR s.home_name NOT IN ('American League All-Stars', 'National League All-Stars'))
+  GROUP BY d.season, s.game_id
+)"""
+
+SEASON_GAMES_SQL = f"WITH {_GAMES_CTE} SELECT season, game_id, game_date FROM games"
+
+_INVALID_CASE = f"""
+CASE
+  WHEN allPlays IS NULL THEN 'allPlays is null'
+  WHEN {_ANY_PLAY.format(cond="p IS NULL")} THEN 'null play element'
+  WHEN {_ANY_PLAY.format(cond="p.atBatIndex IS NULL")} THEN 'play without atBatIndex'
+  WHEN {_ANY_PLAY.format(cond="p.about IS NULL OR p.about.inning IS NULL OR p.about.isTopInning IS NULL")}
+    THEN 'play without inning or half'
+  WHEN {_ANY_PLAY.format(cond="p.result IS NULL OR p.result.homeScore IS NULL OR p.result.awayScore IS NULL")}
+    THEN 'play without score'
+  WHEN {_ANY_PLAY.format(cond="p.matchup IS NULL OR p.matchup.pitcher IS NULL OR p.matchup.pitcher.id IS NULL")}
+    THEN 'play without pitcher'
+  WHEN {_ANY_PLAY.format(cond="p.matchup IS NULL OR p.matchup.batter IS NULL OR p.matchup.batter.id IS NULL")}
+    THEN 'play without batter'
+  WHEN {_ANY_PLAY.format(cond="p.playEvents IS NULL")} THEN 'play without playEvents'
+  WHEN {_ANY_PLAY.format(cond="COALESCE(len(list_filter(p.playEvents, lambda e: e IS NULL OR e.isPitch IS NULL)), 0) > 0")}
+    THEN 'event without isPitch'
+  WHEN {_ANY_PLAY.format(cond="COALESCE(len(list_filter(p.playEvents, lambda e: e.isPitch AND (e['count'] IS NULL OR e['count'].balls IS NULL OR e['count'].strikes IS NULL))), 0) > 0")}
+    THEN 'pitch without count'
+END"""
+
+INVALID_FEED_DOCUMENTS_SQL = f"""
+SELECT game_id, fetched_at, ANY_VALUE(problem) AS problem
+FROM (SELECT game_id, fetched_at, {_INVALID_CASE} AS problem FROM game_feeds)
+WHERE problem IS NOT NULL
+GROUP BY game_id, fetched_at
+"""
+
+_AT_BAT_SELECT = """
+  SELECT game_id, at_bat_index, inning, top,
+         home_score_after - CASE WHEN NOT top THEN runs ELSE 0 END AS home_score,
+         away_score_after - CASE WHEN top THEN runs ELSE 0 END AS away_score,
+         outs, pitcher_id, pitcher_name, pitcher_lefty, batter_id, batter_name, batter_lefty,
+         runner_1, runner_2, runner_3{extra}
+  FROM (
+    SELECT {carry}game_id, p.atBatIndex AS at_bat_index, p.about.inning AS inning,
+           p.about.isTopInning AS top,
+           p.result.homeScore AS home_score_after, p.result.awayScore AS away_score_after,
+           COALESCE(len(list_filter(p.runners, lambda r: r.movement['end'] = 'score')), 0) AS runs,
+           p.playEvents[1]['count'].outs AS outs,
+           p.matchup.pitcher.id AS pitcher_id, p.matchup.pitcher.fullName AS pitcher_name,
+           COALESCE(p.matchup.pitchHand.code = 'L', false) AS pitcher_lefty,
+           p.matchup.batter.id AS batter_id, p.matchup.batter.fullName AS batter_name,
+           COALESCE(p.matchup.batSide.code = 'L', false) AS batter_lefty,
+           COALESCE(len(list_filter(p.runners, lambda r: r.movement.originBase = '1B')), 0) > 0 AS runner_1,
+           COALESCE(len(list_filter(p.runners, lambda r: r.movement.originBase = '2B')), 0) > 0 AS runner_2,
+           COALESCE(len(list_filter(p.runners, lambda r: r.movement.originBase = '3B')), 0) > 0 AS runner_3,
+           p.playEvents AS play_events,
+           ROW_NUMBER() OVER (PARTITION BY game_id, p.atBatIndex ORDER BY pos DESC) AS rn
+    FROM (SELECT {carry}game_id, UNNEST(allPlays) AS p,
+                 generate_subscripts(allPlays, 1) - 1 AS pos
+          FROM latest)
+  ) WHERE rn = 1
+"""
+
+_LATEST_ALL_CTE = f"""
+latest AS (
+  SELECT game_id, allPlays FROM (
+    SELECT game_id, allPlays,
+           ROW_NUMBER() OVER (PARTITION BY game_id ORDER BY fetched_at DESC) AS rn
+    FROM game_feeds WHERE ({_INVALID_CASE}) IS NULL)
+  WHERE rn = 1
+)"""
+
+AT_BAT_ROWS_SQL = f"WITH {_LATEST_ALL_CTE} " + _AT_BAT_SELECT.format(carry="", extra="")
+
+_FEATURES_CTE = f"""
+{_GAMES_CTE},
+latest AS (
+  SELECT season, game_date, game_id, allPlays FROM (
+    SELECT g.season, g.game_date, f.game_id, f.allPlays,
+           ROW_NUMBER() OVER (PARTITION BY f.game_id ORDER BY f.fetched_at DESC, g.season) AS rn
+    FROM game_feeds f JOIN games g ON f.game_id = g.game_id
+    WHERE ({_INVALID_CASE}) IS NULL)
+  WHERE rn = 1
+),
+ab AS ({_AT_BAT_SELECT.format(carry="season, game_date, ", extra=", season, game_date, play_events")}),
+ev AS (
+  SELECT * EXCLUDE (e), e.isPitch AS is_pitch,
+         e['count'].balls AS balls_after, e['count'].strikes AS strikes_after,
+         CASE WHEN e.details.description = 'Automatic Ball' THEN 'Automatic Ball'
+              ELSE e.details.type.description END AS raw_pitch_type
+  FROM (SELECT * EXCLUDE (play_events), UNNEST(play_events) AS e,
+               CAST(generate_subscripts(play_events, 1) - 1 AS INTEGER) AS event_idx
+        FROM ab)
+),
+raw_pitches AS (
+  SELECT * FROM (
+    SELECT * EXCLUDE (is_pitch, balls_after, strikes_after),
+           CAST(COALESCE(LAG(balls_after) OVER w, 0) AS INTEGER) AS balls,
+           CAST(COALESCE(LAG(strikes_after) OVER w, 0) AS INTEGER) AS strikes
+    FROM ev WHERE is_pitch
+    WINDOW w AS (PARTITION BY game_id, at_bat_index ORDER BY event_idx))
+  WHERE balls <= 3 AND strikes <= 2
+),
+labelled AS (
+  SELECT *, {_CLASS_CASE} AS pitch_type,
+         '(' || CAST(balls AS VARCHAR) || ',' || CAST(strikes AS VARCHAR) || ')' AS "count"
+  FROM raw_pitches
+),
+features AS (
+  SELECT season, game_date, game_id, at_bat_index, event_idx, inning, top, home_score,
+         away_score, outs, pitcher_id, pitcher_name, pitcher_lefty, batter_id, batter_name,
+         batter_lefty, runner_1, runner_2, runner_3, balls, strikes, raw_pitch_type,
+         pitch_type, "count",
+         COALESCE(LAG(pitch_type, 1) OVER w_ab, 'none') AS pitch_type_lag_1,
+         COALESCE(LAG(pitch_type, 2) OVER w_ab, 'none') AS pitch_type_lag_2,
+         COALESCE(balls > LAG(balls, 1) OVER w_ab, false) AS lag_1_ball,
+         COALESCE(strikes > LAG(strikes, 1) OVER w_ab, false) AS lag_1_strike,
+         COALESCE(balls > LAG(balls, 2) OVER w_ab, false) AS lag_2_ball,
+         COALESCE(strikes > LAG(strikes, 2) OVER w_ab, false) AS lag_2_strike,
+         COALESCE(balls > LAG(balls, 3) OVER w_ab, false) AS lag_3_ball,
+         COALESCE(strikes > LAG(strikes, 3) OVER w_ab, false) AS lag_3_strike,
+         ROW_NUMBER() OVER w_game - 1 AS pitch_count,
+         ROW_NUMBER() OVER w_inning - 1 AS inning_pitch_count,
+         ROW_NUMBER() OVER w_ab - 1 AS ab_pitch_count,
+         {", ".join(f"COALESCE(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_ab_before, 0) AS ab_{t}_count" for t in TYPES)},
+         ROW_NUMBER() OVER w_season AS nth_season_pitch,
+         {", ".join(f"CASE WHEN ROW_NUMBER() OVER w_season >= 100 THEN CAST(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_season_run AS DOUBLE) / ROW_NUMBER() OVER w_season END AS {t}_rate" for t in TYPES)}
+  FROM labelled
+  WINDOW w_ab AS (PARTITION BY game_id, at_bat_index ORDER BY event_idx),
+         w_ab_before AS (PARTITION BY game_id, at_bat_index ORDER BY event_idx
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         w_game AS (PARTITION BY game_id, pitcher_id ORDER BY at_bat_index, event_idx),
+         w_inning AS (PARTITION BY game_id, inning, pitcher_id ORDER BY at_bat_index, event_idx),
+         w_season AS (PARTITION BY season, pitcher_id
+                      ORDER BY game_date, game_id, at_bat_index, event_idx),
+         w_season_run AS (PARTITION BY season, pitcher_id
+                          ORDER BY game_date, game_id, at_bat_index, event_idx
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)"""
+
+FEATURES_WITH = "WITH " + _FEATURES_CTE + "\n"
+
+SEASON_FEATURES_SQL = FEATURES_WITH + "SELECT * FROM features"
+
+PITCH_ROWS_SQL = FEATURES_WITH + """
+SELECT season, game_date, game_id, at_bat_index, event_idx, inning, top, home_score,
+       away_score, outs, pitcher_id, pitcher_name, pitcher_lefty, batter_id, batter_name,
+       batter_lefty, runner_1, runner_2, runner_3, balls, strikes, raw_pitch_type
+FROM features"""
+
+PITCH_LABELS_SQL = FEATURES_WITH + """
+SELECT game_id, at_bat_index, event_idx, raw_pitch_type, pitch_type, "count" FROM features"""
+
+PITCH_LAGS_SQL = FEATURES_WITH + """
+SELECT game_id, at_bat_index, event_idx, pitch_type_lag_1, pitch_type_lag_2,
+       lag_1_ball, lag_1_strike, lag_2_ball, lag_2_strike, lag_3_ball, lag_3_strike
+FROM features"""
+
+PITCH_COUNTERS_SQL = FEATURES_WITH + f"""
+SELECT game_id, at_bat_index, event_idx, pitch_count, inning_pitch_count, ab_pitch_count,
+       {", ".join(f"ab_{t}_count" for t in TYPES)}
+FROM features"""
+
+PITCH_RATES_SQL = FEATURES_WITH + f"""
+SELECT game_id, at_bat_index, event_idx, nth_season_pitch, {", ".join(f"{t}_rate" for t in TYPES)}
+FROM features"""
+
+PITCH_RATES_PREVIOUS_ONLY_SQL = FEATURES_WITH + f"""
+SELECT game_id, at_bat_index, event_idx, nth_season_pitch,
+       {", ".join(f"CASE WHEN nth_season_pitch - 1 >= 100 THEN CAST(COALESCE(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_prev, 0) AS DOUBLE) / (nth_season_pitch - 1) END AS {t}_rate" for t in TYPES)}
+FROM features
+WINDOW w_prev AS (PARTITION BY season, pitcher_id
+                  ORDER BY game_date, game_id, at_bat_index, event_idx
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+PITCH_LAGS_BATTER_BOUNDARY_SQL = FEATURES_WITH + """
+SELECT game_id, at_bat_index, event_idx,
+       CASE WHEN LAG(batter_id, 1) OVER w = batter_id THEN LAG(pitch_type, 1) OVER w ELSE 'none' END
+         AS pitch_type_lag_1,
+       CASE WHEN LAG(batter_id, 2) OVER w = batter_id THEN LAG(pitch_type, 2) OVER w ELSE 'none' END
+         AS pitch_type_lag_2
+FROM features
+WINDOW w AS (PARTITION BY game_id ORDER BY at_bat_index, event_idx)"""
+
+PITCHING_LEAD_SQL = FEATURES_WITH + """
+SELECT game_id, at_bat_index, event_idx, pitching_lead,
+       CASE WHEN pitching_lead = 0 THEN 'Tied' WHEN pitching_lead < 0 THEN 'Batting Team'
+            ELSE 'Pitching Team' END AS leading_team
+FROM (SELECT *, CASE WHEN top THEN home_score - away_score ELSE away_score - home_score END
+               AS pitching_lead FROM features)"""
+
+LAG_LEVELS_SQL_LIST = ", ".join(f"'{v}'" for v in LAG_LEVELS)
