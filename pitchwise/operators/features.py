@@ -172,15 +172,22 @@ FEATURE_COLUMNS = (
 )
 
 
+SOURCE_COLUMN = "source_fetched_at"
+
+
 def feature_table(at_bat_df: DataFrame, include_current: bool = True,
-                  min_pitches: int = MIN_PITCHES) -> DataFrame:
+                  min_pitches: int = MIN_PITCHES, keep_source: bool = False) -> DataFrame:
     """The per-pitch feature table, in stored column order, from season at-bats.
 
     ``at_bat_df`` comes from :func:`pitchwise.operators.ingest.at_bats` over
-    documents tagged with season and game_date.
+    documents tagged with season and game_date. With ``keep_source`` the
+    fetch time of the document each game came from is kept as
+    ``source_fetched_at`` (the store uses it to tell newer documents apart).
     """
     arrays = valid_pitch_arrays(at_bat_df)
     pitch_df = add_game_counters(pitch_rows_from_arrays(arrays))
     offsets = season_offsets(game_totals_from_arrays(arrays))
     out = apply_season_rates(pitch_df, offsets, include_current, min_pitches)
+    if keep_source:
+        return out.select(*FEATURE_COLUMNS, F.col("fetched_at").alias(SOURCE_COLUMN))
     return out.select(*FEATURE_COLUMNS)

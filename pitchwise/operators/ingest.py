@@ -171,7 +171,7 @@ def at_bats(docs: DataFrame) -> DataFrame:
     score is the one before the at-bat: runs scored in it are taken off the
     batting side.
     """
-    carry = [c for c in ("season", "game_date") if c in docs.columns]
+    carry = [c for c in ("season", "game_date", "fetched_at") if c in docs.columns]
     # inline_outer plus an explicit filter: a plain inline makes the
     # optimizer add a size(...) > 0 filter below the projection, which
     # evaluates the whole array expression a second time.

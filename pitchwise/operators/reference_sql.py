@@ -226,3 +226,199 @@ FROM (SELECT *, CASE WHEN top THEN home_score - away_score ELSE away_score - hom
                AS pitching_lead FROM features)"""
 
 LAG_LEVELS_SQL_LIST = ", ".join(f"'{v}'" for v in LAG_LEVELS)
+
+
+# ---------------------------------------------------------------------------
+# Pitch-mix reports
+# ---------------------------------------------------------------------------
+
+def _share(keys: str, where: str = "", scale: str = "100.0", name: str = "percent") -> str:
+    return f"""
+SELECT {keys}, pitch_type, pitches, {scale} * pitches / SUM(pitches) OVER (PARTITION BY {keys}) AS {name}
+FROM (SELECT {keys}, pitch_type, COUNT(*) AS pitches FROM features {where} GROUP BY {keys}, pitch_type)"""
+
+
+OVERALL_MIX_SQL = FEATURES_WITH + """
+SELECT season, pitch_type, pitches, percent,
+       CAST(ROW_NUMBER() OVER (PARTITION BY season ORDER BY pitches DESC, pitch_type) - 1 AS INTEGER) AS rank
+FROM (""" + _share("season") + ")"
+
+SEASON_MIX_TREND_SQL = FEATURES_WITH + """
+, mix AS (""" + _share("season") + """),
+seasons AS (SELECT season, LAG(season) OVER (ORDER BY season) AS prev_season
+            FROM (SELECT DISTINCT season FROM mix))
+SELECT m.season, m.pitch_type, m.pitches, m.percent, m.percent - p.percent AS change
+FROM mix m JOIN seasons s ON m.season = s.season
+LEFT JOIN mix p ON p.season = s.prev_season AND p.pitch_type = m.pitch_type"""
+
+PITCHER_VOLUME_SQL = FEATURES_WITH + """
+SELECT season, pitcher_name, COUNT(*) AS pitches FROM features GROUP BY season, pitcher_name"""
+
+MIX_BY_PITCHER_SQL = FEATURES_WITH + _share("season, pitcher_name")
+
+MIX_BY_COUNT_SQL = FEATURES_WITH + """
+SELECT season, "count", CAST(substr("count", 2, 1) AS INTEGER) AS balls,
+       CAST(substr("count", 4, 1) AS INTEGER) AS strikes, pitch_type, pitches, percent
+FROM (""" + _share('season, "count"') + ")"
+
+MIX_BY_LEAD_SQL = FEATURES_WITH + """
+, led AS (
+  SELECT *, CASE WHEN lead = 0 THEN 'Tied' WHEN lead < 0 THEN 'Batting Team' ELSE 'Pitching Team' END
+              AS leading_team
+  FROM (SELECT *, CASE WHEN top THEN home_score - away_score ELSE away_score - home_score END AS lead
+        FROM features))
+SELECT season, leading_team, pitch_type, pitches,
+       100.0 * pitches / SUM(pitches) OVER (PARTITION BY season, leading_team) AS percent
+FROM (SELECT season, leading_team, pitch_type, COUNT(*) AS pitches FROM led
+      GROUP BY season, leading_team, pitch_type)"""
+
+_QUALIFIED_CTE = """
+, qualified AS (
+  SELECT season, pitcher_name, pitch_type, pitches, 100.0 * pitches / total AS percent FROM (
+    SELECT *, SUM(pitches) OVER (PARTITION BY season, pitcher_name) AS total
+    FROM (SELECT season, pitcher_name, pitch_type, COUNT(*) AS pitches FROM features
+          GROUP BY season, pitcher_name, pitch_type))
+  WHERE total >= 100)"""
+
+QUALIFIED_PITCHER_MIX_SQL = FEATURES_WITH + _QUALIFIED_CTE + " SELECT * FROM qualified"
+
+_PIVOT_COLS = ", ".join(
+    f"COALESCE(MAX(CASE WHEN pitch_type = '{t}' THEN percent END), 0.0) AS {t}" for t in TYPES)
+
+_PIVOT_CTE = _QUALIFIED_CTE + f"""
+, pivoted AS (SELECT season, pitcher_name, {_PIVOT_COLS} FROM qualified GROUP BY season, pitcher_name)"""
+
+PITCHER_MIX_PIVOT_SQL = FEATURES_WITH + _PIVOT_CTE + " SELECT * FROM pivoted"
+
+COUNT_MIX_PIVOT_SQL = FEATURES_WITH + f"""
+, mix AS ({_share('season, "count"')}),
+pivoted AS (SELECT season, "count", {_PIVOT_COLS} FROM mix GROUP BY season, "count")
+SELECT *, MAX(GREATEST({", ".join(TYPES)})) OVER (PARTITION BY season) AS season_max FROM pivoted"""
+
+MIX_HISTOGRAM_SQL = FEATURES_WITH + _PIVOT_CTE + f"""
+, vals AS (UNPIVOT pivoted ON {", ".join(TYPES)} INTO NAME pitch_type VALUE value),
+stats AS (
+  SELECT season, pitch_type, COUNT(*) AS n, MIN(value) AS lo, MAX(value) AS hi,
+         quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr
+  FROM vals GROUP BY season, pitch_type),
+sized AS (
+  SELECT *, CASE WHEN hi = lo THEN 1 ELSE CAST(CEIL((hi - lo) / (
+              CASE WHEN iqr > 0 THEN LEAST((hi - lo) / (log2(n) + 1), 2 * iqr * pow(n, -1.0 / 3))
+                   ELSE (hi - lo) / (log2(n) + 1) END)) AS INTEGER) END AS b
+  FROM stats),
+grid AS (
+  SELECT season, pitch_type, CAST(k AS INTEGER) AS bin,
+         CASE WHEN hi = lo THEN lo ELSE lo + (hi - lo) * k / b END AS bin_low,
+         CASE WHEN hi = lo THEN lo ELSE lo + (hi - lo) * (k + 1) / b END AS bin_high
+  FROM sized, range(0, b) AS r(k)),
+placed AS (
+  SELECT v.season, v.pitch_type,
+         CAST(CASE WHEN s.hi = s.lo THEN 0
+                   ELSE LEAST(GREATEST(FLOOR((v.value - s.lo) * s.b / (s.hi - s.lo)), 0), s.b - 1)
+              END AS INTEGER) AS bin
+  FROM vals v JOIN sized s USING (season, pitch_type))
+SELECT g.season, g.pitch_type, g.bin, g.bin_low, g.bin_high, COUNT(p.bin) AS pitchers
+FROM grid g LEFT JOIN placed p USING (season, pitch_type, bin)
+GROUP BY g.season, g.pitch_type, g.bin, g.bin_low, g.bin_high"""
+
+_VOLUME_RANK_CTE = """
+, ranked AS (
+  SELECT season, pitcher_name, pitches,
+         CAST(ROW_NUMBER() OVER (PARTITION BY season ORDER BY pitches DESC, pitcher_name) AS INTEGER)
+           AS rank_in_season
+  FROM (SELECT season, pitcher_name, COUNT(*) AS pitches FROM features
+        GROUP BY season, pitcher_name))"""
+
+TOP_PITCHER_MIX_SQL = FEATURES_WITH + _QUALIFIED_CTE + _VOLUME_RANK_CTE + """
+SELECT q.season, q.pitcher_name, r.rank_in_season, q.pitch_type, q.pitches, q.percent
+FROM qualified q JOIN ranked r ON q.season = r.season AND q.pitcher_name = r.pitcher_name
+WHERE r.rank_in_season <= 10"""
+
+NTH_BUSIEST_PITCHER_SQL = FEATURES_WITH + _VOLUME_RANK_CTE + """
+SELECT season, pitcher_name, pitches FROM ranked WHERE rank_in_season = 2"""
+
+SINGLE_PITCHER_MIX_SQL = FEATURES_WITH + """
+, chosen AS (
+  SELECT pitcher_name FROM (SELECT pitcher_name, COUNT(*) AS pitches FROM features GROUP BY pitcher_name)
+  ORDER BY pitches DESC, pitcher_name LIMIT 1 OFFSET 1)
+SELECT season, pitch_type, pitches, 1.0 * pitches / SUM(pitches) OVER (PARTITION BY season) AS fraction
+FROM (SELECT season, pitch_type, COUNT(*) AS pitches FROM features
+      WHERE pitcher_name IN (SELECT pitcher_name FROM chosen) GROUP BY season, pitch_type)"""
+
+_ARSENAL_CTE = """
+, typed AS (
+  SELECT *, SUM(pitches) OVER (PARTITION BY season, pitcher_name) AS total
+  FROM (SELECT season, pitcher_name, pitch_type, COUNT(*) AS pitches FROM features
+        GROUP BY season, pitcher_name, pitch_type)),
+arsenal AS (SELECT * FROM typed WHERE pitches * 100 >= total),
+sizes AS (SELECT season, pitcher_name, CAST(COUNT(*) AS INTEGER) AS arsenal_size,
+                 ANY_VALUE(total) AS pitches
+          FROM arsenal GROUP BY season, pitcher_name),
+cohort AS (SELECT season, pitcher_name, pitches FROM sizes WHERE arsenal_size = 3),
+cohort_size AS (SELECT season, COUNT(*) AS n FROM cohort GROUP BY season),
+cohort_types AS (SELECT a.* FROM arsenal a JOIN cohort c USING (season, pitcher_name))"""
+
+ARSENAL_SIZE_DISTRIBUTION_SQL = FEATURES_WITH + _ARSENAL_CTE + """
+SELECT season, arsenal_size, COUNT(*) AS pitchers FROM sizes GROUP BY season, arsenal_size"""
+
+ARSENAL_COHORT_SQL = FEATURES_WITH + _ARSENAL_CTE + " SELECT * FROM cohort"
+
+ARSENAL_TYPE_PREVALENCE_SQL = FEATURES_WITH + _ARSENAL_CTE + """
+SELECT t.season, t.pitch_type, round_even(COUNT(*) / ANY_VALUE(s.n), 2) AS prevalence
+FROM cohort_types t JOIN cohort_size s USING (season) GROUP BY t.season, t.pitch_type"""
+
+ARSENAL_COMBINATIONS_SQL = FEATURES_WITH + _ARSENAL_CTE + """
+, combos AS (
+  SELECT season, array_to_string(list_sort(list(pitch_type)), ' / ') AS combination
+  FROM cohort_types GROUP BY season, pitcher_name),
+counted AS (
+  SELECT c.season, c.combination, COUNT(*) AS pitchers, COUNT(*) / ANY_VALUE(s.n) AS fraction
+  FROM combos c JOIN cohort_size s USING (season) GROUP BY c.season, c.combination)
+SELECT season, combination, pitchers, fraction FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY season ORDER BY fraction DESC, combination) AS r
+  FROM counted) WHERE r <= 10"""
+
+TABLE_PREVIEW_SQL = FEATURES_WITH + """
+SELECT season, game_date, game_id, at_bat_index, event_idx, pitcher_name, "count", pitch_type
+FROM features ORDER BY season, game_date, game_id, at_bat_index, event_idx LIMIT 5"""
+
+_RATE_LIST = ", ".join(f"{t}_rate" for t in TYPES)
+
+
+def _last_non_null(col: str) -> str:
+    return f"arg_max({col}, ord) FILTER (WHERE {col} IS NOT NULL) AS {col}"
+
+
+_PROFILES_CTE = f"""
+, ordered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY season
+                               ORDER BY game_date, game_id, at_bat_index, event_idx) AS ord
+  FROM features),
+by_name AS (
+  SELECT season, pitcher_name, {_last_non_null("pitcher_lefty")}, {_last_non_null("nth_season_pitch")},
+         {", ".join(_last_non_null(f"{t}_rate") for t in TYPES)}
+  FROM ordered GROUP BY season, pitcher_name),
+profiles AS (
+  SELECT season, pitcher_name, pitcher_lefty, {_RATE_LIST} FROM by_name
+  WHERE nth_season_pitch >= 100 AND NOT ({" AND ".join(f"{t}_rate IS NULL" for t in TYPES)}))"""
+
+BUILD_PITCHER_PROFILES_SQL = FEATURES_WITH + _PROFILES_CTE + " SELECT * FROM profiles"
+
+PITCHER_ROSTER_SQL = FEATURES_WITH + _PROFILES_CTE + """
+SELECT season, pitcher_name FROM profiles ORDER BY season, pitcher_name"""
+
+PITCHER_PROFILE_BY_ID_SQL = FEATURES_WITH + f"""
+, ordered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY season
+                               ORDER BY game_date, game_id, at_bat_index, event_idx) AS ord
+  FROM features),
+by_id AS (
+  SELECT season, pitcher_id, arg_max(pitcher_name, ord) AS pitcher_name,
+         {_last_non_null("pitcher_lefty")}, arg_max(nth_season_pitch, ord) AS nth_season_pitch,
+         {", ".join(f"arg_max({t}_rate, ord) AS {t}_rate" for t in TYPES)}
+  FROM ordered GROUP BY season, pitcher_id)
+SELECT season, pitcher_id, pitcher_name, pitcher_lefty, {_RATE_LIST} FROM by_id
+WHERE nth_season_pitch >= 100"""
+
+LOAD_SEASONS_COLUMNS = ("season", "game_id", "at_bat_index", "event_idx", "pitch_type",
+                        "count", "nth_season_pitch", "fastball_rate")
