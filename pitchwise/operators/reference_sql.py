@@ -158,7 +158,7 @@ features AS (
          ROW_NUMBER() OVER w_game - 1 AS pitch_count,
          ROW_NUMBER() OVER w_inning - 1 AS inning_pitch_count,
          ROW_NUMBER() OVER w_ab - 1 AS ab_pitch_count,
-         {", ".join(f"COALESCE(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_ab_before, 0) AS ab_{t}_count" for t in TYPES)},
+         {", ".join(f"CAST(COALESCE(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_ab_before, 0) AS BIGINT) AS ab_{t}_count" for t in TYPES)},
          ROW_NUMBER() OVER w_season AS nth_season_pitch,
          {", ".join(f"CASE WHEN ROW_NUMBER() OVER w_season >= 100 THEN CAST(SUM(CASE WHEN pitch_type = '{t}' THEN 1 ELSE 0 END) OVER w_season_run AS DOUBLE) / ROW_NUMBER() OVER w_season END AS {t}_rate" for t in TYPES)}
   FROM labelled
@@ -347,7 +347,7 @@ FROM (SELECT season, pitch_type, COUNT(*) AS pitches FROM features
 
 _ARSENAL_CTE = """
 , typed AS (
-  SELECT *, SUM(pitches) OVER (PARTITION BY season, pitcher_name) AS total
+  SELECT *, CAST(SUM(pitches) OVER (PARTITION BY season, pitcher_name) AS BIGINT) AS total
   FROM (SELECT season, pitcher_name, pitch_type, COUNT(*) AS pitches FROM features
         GROUP BY season, pitcher_name, pitch_type)),
 arsenal AS (SELECT * FROM typed WHERE pitches * 100 >= total),
@@ -420,5 +420,15 @@ by_id AS (
 SELECT season, pitcher_id, pitcher_name, pitcher_lefty, {_RATE_LIST} FROM by_id
 WHERE nth_season_pitch >= 100"""
 
-LOAD_SEASONS_COLUMNS = ("season", "game_id", "at_bat_index", "event_idx", "pitch_type",
-                        "count", "nth_season_pitch", "fastball_rate")
+
+LOAD_SEASONS_SQL = FEATURES_WITH + """
+SELECT season, game_id, at_bat_index, event_idx, pitch_type, "count", nth_season_pitch,
+       fastball_rate, * EXCLUDE (season, game_id, at_bat_index, event_idx, pitch_type, "count",
+                                 nth_season_pitch, fastball_rate)
+FROM features"""
+
+UPSERT_REFETCHED_GAMES_SQL = FEATURES_WITH + """
+SELECT season, game_id, at_bat_index, event_idx, pitcher_id, pitch_type, nth_season_pitch,
+       fastball_rate, * EXCLUDE (season, game_id, at_bat_index, event_idx, pitcher_id, pitch_type,
+                                 nth_season_pitch, fastball_rate)
+FROM features"""

@@ -22,20 +22,26 @@ KEY = ["game_id", "at_bat_index", "event_idx"]
 
 
 def season_at_bats(spark: SparkSession, data_dir: str,
-                   seasons: Iterable[int] | None = None) -> DataFrame:
-    """At-bats of the finished regular-season games, optionally of some seasons."""
+                   seasons: Iterable[int] | None = None,
+                   feeds: DataFrame | None = None) -> DataFrame:
+    """At-bats of the finished regular-season games, optionally of some seasons.
+
+    ``feeds`` replaces the stored feed table, e.g. with a batch of documents.
+    """
     t = Tables(spark, data_dir)
     calendar = t.season_calendar
     if seasons is not None:
         calendar = calendar.filter(F.col("season").isin(sorted(set(seasons))))
-    return ingest.season_at_bats(calendar, t.game_schedule, t.game_feeds)
+    return ingest.season_at_bats(calendar, t.game_schedule,
+                                 t.game_feeds if feeds is None else feeds)
 
 
 def season_features(spark: SparkSession, data_dir: str,
                     seasons: Iterable[int] | None = None,
-                    include_current: bool = True, keep_source: bool = False) -> DataFrame:
+                    include_current: bool = True, keep_source: bool = False,
+                    feeds: DataFrame | None = None) -> DataFrame:
     """The per-pitch feature table computed from the feeds."""
-    return feat.feature_table(season_at_bats(spark, data_dir, seasons),
+    return feat.feature_table(season_at_bats(spark, data_dir, seasons, feeds),
                               include_current=include_current, keep_source=keep_source)
 
 
