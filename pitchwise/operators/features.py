@@ -113,12 +113,15 @@ def season_offsets(per_game: DataFrame) -> DataFrame:
 
 def apply_season_rates(pitch_df: DataFrame, offsets: DataFrame,
                        include_current: bool = True,
-                       min_pitches: int = MIN_PITCHES) -> DataFrame:
+                       min_pitches: int = MIN_PITCHES,
+                       previous_rates: bool = False) -> DataFrame:
     """Season pitch number and running type shares from per-game offsets.
 
     With ``include_current`` the share counts the current pitch and is NULL
     below ``min_pitches``; without it only earlier pitches count, divided by
     nth_season_pitch - 1, NULL while that is below ``min_pitches``.
+    ``previous_rates`` (with ``include_current``) also adds the earlier-only
+    shares as ``prev_<type>_rate``, from the same running counts.
     """
     w_rank = Window.partitionBy("game_id", "pitcher_id").orderBy(*_IN_GAME)
     w = w_rank.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
@@ -139,7 +142,17 @@ def apply_season_rates(pitch_df: DataFrame, offsets: DataFrame,
                / seen.cast("double")).alias(rate)
         for t, rate in zip(TYPES, RATE_COLUMNS)
     ]
-    return running.select(*pitch_df.columns, nth.alias("nth_season_pitch"), *rates)
+    extra = []
+    if previous_rates and include_current:
+        before = nth - 1
+        extra = [
+            F.when(before >= min_pitches,
+                   (F.col(f"_off.{t}_n") + F.col(f"_run_{t}")
+                    - (F.col("pitch_type") == t).cast("long")).cast("double")
+                   / before.cast("double")).alias(f"prev_{rate}")
+            for t, rate in zip(TYPES, RATE_COLUMNS)
+        ]
+    return running.select(*pitch_df.columns, nth.alias("nth_season_pitch"), *rates, *extra)
 
 
 def add_season_rates(pitch_df: DataFrame, include_current: bool = True,
@@ -175,8 +188,12 @@ FEATURE_COLUMNS = (
 SOURCE_COLUMN = "source_fetched_at"
 
 
+PREVIOUS_RATE_COLUMNS = tuple(f"prev_{c}" for c in RATE_COLUMNS)
+
+
 def feature_table(at_bat_df: DataFrame, include_current: bool = True,
-                  min_pitches: int = MIN_PITCHES, keep_source: bool = False) -> DataFrame:
+                  min_pitches: int = MIN_PITCHES, keep_source: bool = False,
+                  previous_rates: bool = False) -> DataFrame:
     """The per-pitch feature table, in stored column order, from season at-bats.
 
     ``at_bat_df`` comes from :func:`pitchwise.operators.ingest.at_bats` over
@@ -187,7 +204,8 @@ def feature_table(at_bat_df: DataFrame, include_current: bool = True,
     arrays = valid_pitch_arrays(at_bat_df)
     pitch_df = add_game_counters(pitch_rows_from_arrays(arrays))
     offsets = season_offsets(game_totals_from_arrays(arrays))
-    out = apply_season_rates(pitch_df, offsets, include_current, min_pitches)
+    out = apply_season_rates(pitch_df, offsets, include_current, min_pitches, previous_rates)
+    extra = list(PREVIOUS_RATE_COLUMNS) if previous_rates and include_current else []
     if keep_source:
-        return out.select(*FEATURE_COLUMNS, F.col("fetched_at").alias(SOURCE_COLUMN))
-    return out.select(*FEATURE_COLUMNS)
+        extra.append(F.col("fetched_at").alias(SOURCE_COLUMN))
+    return out.select(*FEATURE_COLUMNS, *extra)

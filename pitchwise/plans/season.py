@@ -39,10 +39,16 @@ def season_at_bats(spark: SparkSession, data_dir: str,
 def season_features(spark: SparkSession, data_dir: str,
                     seasons: Iterable[int] | None = None,
                     include_current: bool = True, keep_source: bool = False,
-                    feeds: DataFrame | None = None) -> DataFrame:
-    """The per-pitch feature table computed from the feeds."""
+                    feeds: DataFrame | None = None,
+                    previous_rates: bool = False) -> DataFrame:
+    """The per-pitch feature table computed from the feeds.
+
+    ``previous_rates`` adds the earlier-pitches-only shares beside the
+    default ones (``prev_<type>_rate``), for comparing the two.
+    """
     return feat.feature_table(season_at_bats(spark, data_dir, seasons, feeds),
-                              include_current=include_current, keep_source=keep_source)
+                              include_current=include_current, keep_source=keep_source,
+                              previous_rates=previous_rates)
 
 
 def season_dates(spark: SparkSession, data_dir: str) -> DataFrame:
