@@ -46,7 +46,10 @@ def assert_same(df, con, sql: str, digits: int = 7) -> None:
     cols, expected = rows_of_sql(con, sql, digits)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df, digits)
-    assert len(got) == len(expected)
-    missing = [r for r in expected if r not in set(got)][:3]
-    extra = [r for r in got if r not in set(expected)][:3]
-    assert got == expected, f"missing {missing} extra {extra}"
+    if got == expected:
+        return
+    got_set, expected_set = set(got), set(expected)
+    missing = [r for r in expected if r not in got_set][:3]
+    extra = [r for r in got if r not in expected_set][:3]
+    raise AssertionError(f"{len(got)} rows, {len(expected)} expected; "
+                         f"missing {missing} extra {extra}")
