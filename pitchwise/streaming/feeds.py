@@ -12,7 +12,8 @@ rewrites the buckets of the games it touches:
 A document replaces a game's rows only when it is valid, belongs to a
 finished regular-season game and is newer than the applied one, so late,
 repeated and superseded documents change nothing. Invalid documents are
-appended to ``quarantine``. Stream progress lives in a checkpoint folder;
+written to ``quarantine``, one folder per micro-batch id, replaced when a
+batch is retried. Stream progress lives in a checkpoint folder;
 re-running a micro-batch after a failure gives the same tables, because
 the merge compares fetch times instead of appending.
 """
@@ -95,7 +96,10 @@ class FeedIngest:
         spark = self.spark
         checked = ingest.check_documents(batch)
         bad = checked.filter(F.col("problem").isNotNull()).select("game_id", "fetched_at", "problem")
-        bad.write.mode("append").parquet(f"{self.out}/quarantine")
+        if batch_id is None:
+            bad.write.mode("append").parquet(f"{self.out}/quarantine")
+        else:
+            bad.write.mode("overwrite").parquet(f"{self.out}/quarantine/batch_id={batch_id}")
         incoming = ingest.latest_documents(batch, self.games)
         versions = self.table("versions")
         if versions is not None:
@@ -136,6 +140,10 @@ class FeedIngest:
                     "string", "string", "string"))))
         return rows.select(*PITCH_COLUMNS)
 
+    def quarantine(self) -> DataFrame | None:
+        """Invalid documents seen so far: game_id, fetched_at, problem."""
+        return self.table("quarantine")
+
     def pitcher_tallies(self) -> DataFrame:
         """Pitches per (season, pitcher_id, pitch_type) and the pitcher-season total."""
         rows = self.table("tallies")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from pitchwise.plans import season
 from pitchwise.plans.season import season_features
 from pitchwise.streaming import feeds
 from pitchwise.sources.tables import Tables
@@ -38,6 +39,20 @@ def test_stream_restart_matches_batch_build(spark, odd_dir, scratch):
         "season", "pitcher_id", "pitch_type", "pitches", "total")
     assert rows_of_spark(sink.pitcher_tallies()) == rows_of_spark(expected)
 
+    invalid = season.invalid_feed_documents(spark, odd_dir).select("game_id", "fetched_at")
+    quarantined = sink.quarantine().select("game_id", "fetched_at")
+    assert rows_of_spark(quarantined.distinct()) == rows_of_spark(invalid.distinct())
+
+
+def test_a_retried_micro_batch_leaves_the_same_tables(spark, odd_dir, scratch):
+    docs = Tables(spark, odd_dir).game_feeds
+    sink = feeds.FeedIngest(spark, odd_dir, f"{scratch}/out")
+    sink.merge(docs, 0)
+    pitches, bad = rows_of_spark(sink.pitches()), rows_of_spark(sink.quarantine())
+    sink.merge(docs, 0)
+    assert rows_of_spark(sink.pitches()) == pitches
+    assert rows_of_spark(sink.quarantine()) == bad
+
 
 def test_replaying_the_same_documents_changes_nothing(spark, odd_dir, scratch):
     docs = Tables(spark, odd_dir).game_feeds
