@@ -98,6 +98,34 @@ def mix_by_lead(features: DataFrame) -> DataFrame:
     return share(with_leading_team(features), ["season", "leading_team"])
 
 
+def count_transition_mix(features: DataFrame) -> DataFrame:
+    """Type percents given the previous pitch's type in the at-bat and the count.
+
+    ``previous_type`` is the first type lag, ``none`` on an at-bat's first
+    pitch; the share is taken within each (season, previous_type, count).
+    """
+    prior = features.withColumnRenamed("pitch_type_lag_1", "previous_type")
+    return share(prior, ["season", "previous_type", "count"])
+
+
+FATIGUE_BAND = 25
+
+
+def pitcher_fatigue_mix(features: DataFrame, band: int = FATIGUE_BAND) -> DataFrame:
+    """Type percents by how many pitches the pitcher had thrown in the game.
+
+    Band ``band_start`` holds pitches with ``band_start`` to
+    ``band_start + band - 1`` earlier pitches in the game, so the first band
+    is a pitcher's first ``band`` pitches.
+    """
+    start = (F.floor(F.col("pitch_count") / F.lit(band)) * F.lit(band)).cast("int")
+    banded = features.withColumn("band_start", start)
+    mix = share(banded, ["season", "band_start"])
+    return mix.select("season", "band_start",
+                      (F.col("band_start") + F.lit(band - 1)).alias("band_end"),
+                      "pitch_type", "pitches", "percent")
+
+
 def _pivot_types(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """One column per pitch type (fixed order), gaps filled with 0."""
     return (df.groupBy(*keys).pivot("pitch_type", list(TYPES)).agg(F.first(value))

@@ -261,6 +261,19 @@ SELECT season, "count", CAST(substr("count", 2, 1) AS INTEGER) AS balls,
        CAST(substr("count", 4, 1) AS INTEGER) AS strikes, pitch_type, pitches, percent
 FROM (""" + _share('season, "count"') + ")"
 
+COUNT_TRANSITION_MIX_SQL = FEATURES_WITH + f"""
+SELECT season, pitch_type_lag_1 AS previous_type, "count", pitch_type, pitches, percent
+FROM ({_share('season, pitch_type_lag_1, "count"')})"""
+
+PITCHER_FATIGUE_MIX_SQL = FEATURES_WITH + """
+, banded AS (
+  SELECT season, CAST(25 * floor(pitch_count / 25) AS INTEGER) AS band_start, pitch_type
+  FROM features)
+SELECT season, band_start, band_start + 24 AS band_end, pitch_type, pitches,
+       100.0 * pitches / SUM(pitches) OVER (PARTITION BY season, band_start) AS percent
+FROM (SELECT season, band_start, pitch_type, COUNT(*) AS pitches
+      FROM banded GROUP BY season, band_start, pitch_type)"""
+
 MIX_BY_LEAD_SQL = FEATURES_WITH + """
 , led AS (
   SELECT *, CASE WHEN lead = 0 THEN 'Tied' WHEN lead < 0 THEN 'Batting Team' ELSE 'Pitching Team' END

@@ -39,6 +39,16 @@ def mix_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.mix_by_lead(season_features(spark, data_dir))
 
 
+def count_transition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of each next pitch type given the previous type and the count."""
+    return A.count_transition_mix(season_features(spark, data_dir))
+
+
+def pitcher_fatigue_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percent of pitch types by the pitcher's game pitch count, in bands of 25."""
+    return A.pitcher_fatigue_mix(season_features(spark, data_dir))
+
+
 def qualified_pitcher_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type percents of pitchers with at least 100 pitches in the season."""
     return A.qualified_pitcher_mix(season_features(spark, data_dir))
