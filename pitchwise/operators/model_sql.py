@@ -141,6 +141,18 @@ SELECT label, count(*) AS "rows",
        {", ".join(f"avg(probabilities[{i + 1}]) AS p_{t}" for i, t in enumerate(TYPES))}
 FROM probs JOIN rows_simple USING ({_KEY}) WHERE split = 'validation' GROUP BY label"""
 
+CALIBRATION_BY_DECILE_SQL = FEATURES_WITH + _rows_cte("simple") + \
+    _network_cte("simple", "rows_simple") + f"""
+, per_class AS (
+  SELECT label_index, c.i - 1 AS class_index, probabilities[c.i] AS p
+  FROM probs JOIN rows_simple USING ({_KEY}), range(1, 10) AS c(i)
+  WHERE split = 'validation')
+SELECT {_CLASSES}[class_index + 1] AS pitch_type,
+       CAST(LEAST(floor(p * 10), 9) AS INTEGER) AS decile, count(*) AS "rows",
+       avg(p) AS mean_predicted,
+       avg(CASE WHEN label_index = class_index THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM per_class GROUP BY class_index, decile"""
+
 _PREV_RATES = ", ".join(
     f"CASE WHEN nth_season_pitch - 1 >= 100 THEN CAST(COALESCE(SUM(CASE WHEN pitch_type = '{t}' "
     f"THEN 1 ELSE 0 END) OVER w_prev, 0) AS DOUBLE) / (nth_season_pitch - 1) END AS prev_{t}_rate"

@@ -202,6 +202,34 @@ def mean_prediction_by_observed(spark: SparkSession, data_dir: str,
     return predictions_by_observed(scored.filter(F.col("split") == prep.VALIDATION))
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration(scored_validation: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per class and probability bin: mean predicted probability and observed rate.
+
+    Every row contributes one probability per class; bin ``k`` holds
+    probabilities in ``[k / bins, (k + 1) / bins)``, the last bin closed.
+    """
+    per_class = scored_validation.select(
+        "label_index", F.posexplode("probabilities").alias("class_index", "p"))
+    decile = F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int")
+    hit = (F.col("label_index") == F.col("class_index")).cast("double")
+    classes = F.array(*[F.lit(t) for t in TYPES])
+    return (per_class.groupBy("class_index", decile.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_predicted"),
+                 F.avg(hit).alias("observed_rate"))
+            .select(F.element_at(classes, F.col("class_index") + 1).alias("pitch_type"),
+                    "decile", "rows", "mean_predicted", "observed_rate"))
+
+
+def calibration_by_decile(spark: SparkSession, data_dir: str,
+                          model_name: str = "simple") -> DataFrame:
+    """Reliability table of a stored network: predicted deciles against observed frequency."""
+    scored = _scored_rows(spark, data_dir, model_name)
+    return calibration(scored.filter(F.col("split") == prep.VALIDATION))
+
+
 @dataclass
 class Evaluation:
     summary: DataFrame
