@@ -1,13 +1,13 @@
 """Independent SQL (DuckDB dialect) for model preparation, scoring and what-if jobs.
 
-Like :mod:`pitchwise.operators.reference_sql`, these read the input tables
+Like :mod:`pitchwise.operators.season_sql`, these read the input tables
 as views named after them and take the plain relational route: the network
 is evaluated as joins of unnested vectors with weight cells and grouped
 sums, and the scaler as a grouped aggregate over unnested positions.
 """
 
 from pitchwise.functions.vocab import COUNTS, FEATURE_SETS, LAG_LEVELS, SOURCE_COLUMNS, TYPES
-from pitchwise.operators.reference_sql import _PROFILES_CTE, FEATURES_WITH
+from pitchwise.operators.season_sql import _PROFILES_CTE, FEATURES_WITH
 
 _KEY = "game_id, at_bat_index, event_idx"
 _RATES = [f"{t}_rate" for t in TYPES]
