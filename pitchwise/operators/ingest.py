@@ -127,7 +127,10 @@ def latest_documents(feeds: DataFrame, games: DataFrame | None = None) -> DataFr
     docs = valid_documents(feeds)
     order = [F.col("fetched_at").desc()]
     if games is not None:
-        docs = docs.join(games, "game_id", "inner")
+        # The documents are the large side and are shuffled on game_id for
+        # the ranking anyway; the hint keeps them from being broadcast when
+        # their compressed size looks small, and hashes the game list.
+        docs = docs.join(games.hint("shuffle_hash"), "game_id", "inner")
         # A game listed in two seasons is assigned to the earlier one, so
         # the pitch key (game_id, at_bat_index, event_idx) stays unique.
         order.append(F.col("season").asc())
