@@ -10,8 +10,9 @@ no later point can matter.
 
 Signatures are cut into bands. Texts that share a band meet a representative
 of it, never all of each other, and the true overlap of their bags decides.
-Texts that fail there choose the next representative, until every text in
-every band has been linked or has represented the rest.
+Bands in which a text fails, and is not of that class by way of others, are mixed:
+their texts get a second signature with more and longer bands. There, those that
+still fail choose the next representative, until every text has met every class.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from pitchwise.llm.common import materialize
 SHINGLE = 5
 SLOTS = 256
 BAND_ROWS = 8
+SHARP_SLOTS = 2048
+SHARP_ROWS = 16
 TOGETHER = 128
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -105,13 +108,21 @@ def _bag(elements: np.ndarray, counts: np.ndarray) -> bytes:
     return np.unique((mix(each + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)).tobytes()
 
 
+def band_hashes(values: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for every ``rows`` slots of each signature."""
+    bands = values.shape[1] // rows
+    band = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(values), bands)).copy()
+    for k in range(rows):
+        band = mix(band * GOLDEN + values[:, k::rows].astype(np.uint64))
+    return band.astype(np.int64)
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """Per document: a key that copies share, band hashes and the bag itself.
 
     A text without words has a key of its own and no bands.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = np.arange(SLOTS // BAND_ROWS, dtype=np.uint64)
         for batch in batches:
             for at in range(0, len(batch), TOGETHER):
                 rows, bags, wordless = [], [], []
@@ -129,12 +140,9 @@ def sketch(docs: DataFrame) -> DataFrame:
                     continue
                 elements, counts = (np.concatenate(x) for x in zip(*bags))
                 owner = np.repeat(np.arange(len(bags)), [len(e) for e, _ in bags])
-                band = np.broadcast_to(weights, (len(bags), len(weights))).copy()
-                values = signatures(elements, counts, owner, len(bags)).astype(np.uint64)
-                for k in range(BAND_ROWS):
-                    band = mix(band * GOLDEN + values[:, k::BAND_ROWS])
+                bands = band_hashes(signatures(elements, counts, owner, len(bags)), BAND_ROWS)
                 yield pd.DataFrame({"doc_id": [r[0] for r in rows], "copy": [r[1] for r in rows],
-                                    "bands": list(band.astype(np.int64)), "bag": [_bag(*b) for b in bags]})
+                                    "bands": list(bands), "bag": [_bag(*b) for b in bags]})
 
     return docs.select("doc_id", "text").mapInPandas(run, SKETCH_SCHEMA)
 
@@ -149,26 +157,66 @@ def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", similar("bag_a", "bag_b").alias("linked"))
 
 
+def sharper_bands(bags: DataFrame) -> DataFrame:
+    """More and longer bands (``doc_id``, ``band``, ``value``) for texts that the first ones mixed up.
+
+    Bags are stored as sets, so every element has weight 1 here.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), TOGETHER // 8):
+                part = batch.iloc[at:at + TOGETHER // 8]
+                sets = [np.frombuffer(b, dtype=np.uint32).astype(np.uint64) for b in part["bag"]]
+                owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+                values = signatures(np.concatenate(sets), np.ones(len(owner), dtype=np.int64), owner,
+                                    len(sets), SHARP_SLOTS)
+                bands = band_hashes(values, SHARP_ROWS)
+                yield pd.DataFrame({"doc_id": part["doc_id"], "bands": list(bands)})
+
+    return (bags.mapInPandas(run, "doc_id long, bands array<long>")
+            .select("doc_id", F.posexplode("bands").alias("band", "value")))
+
+
 def similar_texts(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Links ``a``-``b`` between different texts (``nodes``: ``doc_id``, ``bands``)."""
     waiting = materialize(spark, nodes.select("doc_id", F.posexplode("bands").alias("band", "value")), "bands")
-    links, bags = None, None
+    links, bags, representatives = None, None, 1
     while True:
         # every fourth band orders its texts differently, so a text meets several representatives
-        order = F.struct(F.xxhash64("doc_id", F.pmod("band", F.lit(4))), "doc_id")
-        hubs = (waiting.groupBy("band", "value").agg(F.min(order).alias("first"), F.count("*").alias("n"))
-                .where("n > 1").select("band", "value", F.col("first.doc_id").alias("b")))
+        order = F.xxhash64("doc_id", F.pmod("band", F.lit(4)))
+        place = F.row_number().over(W.partitionBy("band", "value").orderBy(order, "doc_id"))
+        hubs = (waiting.groupBy("band", "value").agg(F.min(F.struct(order, "doc_id")).alias("first"),
+                                                     F.count("*").alias("n"))
+                .where("n > 1").select("band", "value", F.col("first.doc_id").alias("b"))
+                if bags is None else
+                waiting.withColumn("place", place).where(F.col("place") <= representatives)
+                .select("band", "value", F.col("doc_id").alias("b")))
         meets = materialize(spark, waiting.join(hubs, ["band", "value"]).where("doc_id != b")
                             .withColumnRenamed("doc_id", "a"), "band-pairs")
-        pairs = meets.select("a", "b").distinct()
-        if bags is None:
+        first_round = bags is None
+        if first_round:
             met = meets.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             bags = materialize(spark, sketches.select("doc_id", "bag").join(met, "doc_id"), "bags")
-        judged = materialize(spark, _verified(pairs, bags, threshold), "judged-pairs")
+        judged = materialize(spark, _verified(meets.select("a", "b").distinct(), bags, threshold), "judged-pairs")
         found = judged.where("linked").select("a", "b")
         links = found if links is None else links.union(found)
-        waiting = materialize(spark, meets.join(judged.where("not linked"), ["a", "b"])
-                              .select(F.col("a").alias("doc_id"), "band", "value"), "bands")
+        # texts that other links already put in the representative's class need no further test
+        classes = components(spark, links)
+        of = lambda end: classes.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}"))
+        apart = F.coalesce("class_a", "a") != F.coalesce("class_b", "b")
+        judged = (judged.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                  .select("a", "b", apart.alias("apart")))
+        failed = (meets.join(judged, ["a", "b"]).groupBy("a", "band", "value")
+                  .agg(F.every("apart").alias("apart")).where("apart"))
+        if first_round:  # texts that share a long passage but are no duplicates would meet for ever
+            mixed = failed.select("band", "value").distinct()
+            members = meets.join(mixed, ["band", "value"]).select(F.explode(F.array("a", "b")).alias("doc_id"))
+            waiting = sharper_bands(bags.join(members.distinct(), "doc_id"))
+        else:
+            waiting = (failed.join(hubs.withColumnRenamed("b", "a"), ["a", "band", "value"], "left_anti")
+                       .select(F.col("a").alias("doc_id"), "band", "value"))
+            representatives *= 4  # few texts are left, so more of them can represent
+        waiting = materialize(spark, waiting, "bands")
         if waiting.isEmpty():
             return links
 
@@ -195,8 +243,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     """Each document's ``class_id``: the smallest ``doc_id`` among its near duplicates.
 
     Also ``copies``, the number of documents with the same words in the same
-    order, and ``links``, the number of verified links of that text to other
-    texts. Case and the kind of white space do not matter. A document without
+    order. Case and the kind of white space do not matter. A document without
     words (null, empty, blank) is alone in its class. Repeated rows of one
     document come out repeated.
     """
@@ -205,11 +252,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
     links = materialize(spark, similar_texts(spark, sketches, texts.select("doc_id", "bands"), threshold)
                         .distinct(), "links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
-    of_text = (texts.drop("bands").join(degree, "doc_id", "left").join(components(spark, links), "doc_id", "left")
-               .select("copy", "copies", F.coalesce("links", F.lit(0)).alias("links"),
-                       F.coalesce("class_id", "doc_id").alias("class_id")))
-    return sketches.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id", "copies", "links")
+    of_text = (texts.drop("bands").join(components(spark, links), "doc_id", "left")
+               .select("copy", "copies", F.coalesce("class_id", "doc_id").alias("class_id")))
+    return sketches.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id", "copies")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
