@@ -253,8 +253,17 @@ def arsenal_cohort(features: DataFrame, k: int = COHORT_SIZE) -> DataFrame:
 
 
 def _cohort_arsenals(features: DataFrame, k: int) -> DataFrame:
-    cohort = arsenal_cohort(features, k).select("season", "pitcher_name")
-    return _arsenal_flags(features).join(cohort, ["season", "pitcher_name"], "left_semi")
+    """Arsenal rows of the k-type cohort; a missing name is a pitcher like any other."""
+    size = F.count(F.lit(1)).over(Window.partitionBy("season", "pitcher_name"))
+    return _arsenal_flags(features).withColumn("_size", size).filter(F.col("_size") == k).drop("_size")
+
+
+def _of_pitchers(mix: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of the chosen (season, pitcher_name) pairs; NULL names match each other."""
+    same = ((F.col("m.season") == F.col("c.season"))
+            & F.col("m.pitcher_name").eqNullSafe(F.col("c.pitcher_name")))
+    extra = [F.col(f"c.{c}") for c in chosen.columns if c not in ("season", "pitcher_name")]
+    return mix.alias("m").join(chosen.alias("c"), same).select("m.*", *extra)
 
 
 def _cohort_size(features: DataFrame, k: int) -> DataFrame:
@@ -296,7 +305,7 @@ def top_pitcher_mix(features: DataFrame, top: int = 10,
     busiest = (_volume_ranked(features).filter(F.col("rank_in_season") <= top)
                .select("season", "pitcher_name", "rank_in_season"))
     mix = qualified_pitcher_mix(features, min_pitches)
-    return (mix.join(busiest, ["season", "pitcher_name"])
+    return (_of_pitchers(mix, busiest)
             .select("season", "pitcher_name", "rank_in_season", "pitch_type",
                     "pitches", "percent"))
 
@@ -331,9 +340,10 @@ def sample_cohort_pitcher(features: DataFrame, k: int = COHORT_SIZE,
     cohort = arsenal_cohort(features, k).withColumn(
         "_h", _seeded_key(seed, "season", "pitcher_name"))
     chosen = (cohort.groupBy("season")
-              .agg(F.min_by("pitcher_name", F.struct("_h", "pitcher_name")).alias("pitcher_name")))
+              .agg(F.min(F.struct("_h", "pitcher_name")).alias("_first"))
+              .select("season", "_first.pitcher_name"))
     mix = share(features, ["season", "pitcher_name"], scale=1.0, name="fraction")
-    return mix.join(chosen, ["season", "pitcher_name"], "left_semi").select(
+    return _of_pitchers(mix, chosen).select(
         "season", "pitcher_name", "pitch_type", "pitches", "fraction")
 
 

@@ -182,10 +182,9 @@ def at_bats(docs: DataFrame) -> DataFrame:
         *carry, "game_id",
         F.inline_outer(F.expr(_LAST_PLAY_PER_INDEX)),
     ).filter(F.col("pos").isNotNull())
-    runs = F.coalesce(
-        F.size(F.filter(F.col("play.runners"),
-                        lambda r: r["movement"]["end"].eqNullSafe("score"))),
-        F.lit(0))
+    # size() of a NULL array is -1 outside ANSI mode, so its length is taken only where there is one.
+    scored = F.filter(F.col("play.runners"), lambda r: r["movement"]["end"].eqNullSafe("score"))
+    runs = F.when(scored.isNotNull(), F.size(scored)).otherwise(0)
     top = F.col("play.about.isTopInning")
     return plays.select(
         *carry,

@@ -208,7 +208,8 @@ _RANGE_RULES = (("home_score", 0, 20), ("away_score", 0, 20), ("inning", 1, 18),
 _BROKEN_SQL = "list_filter(list_value(" + ", ".join(
     [f"CASE WHEN NOT COALESCE({c} BETWEEN {lo} AND {hi}, false) THEN '{c}' END"
      for c, lo, hi in _RANGE_RULES]
-    + ["CASE WHEN NOT (balls + strikes <= ab_pitch_count AND ab_pitch_count <= inning_pitch_count"
+    + ["CASE WHEN " + " AND ".join(f"{c} IS NOT NULL" for c, _, _ in _RANGE_RULES) +
+       " AND NOT (balls + strikes <= ab_pitch_count AND ab_pitch_count <= inning_pitch_count"
        " AND inning_pitch_count <= pitch_count) THEN 'pitch_order' END"]) + "), lambda x: x IS NOT NULL)"
 
 SCENARIO_VALIDATION_SQL = f"""

@@ -344,7 +344,7 @@ _VOLUME_RANK_CTE = """
 
 TOP_PITCHER_MIX_SQL = FEATURES_WITH + _QUALIFIED_CTE + _VOLUME_RANK_CTE + """
 SELECT q.season, q.pitcher_name, r.rank_in_season, q.pitch_type, q.pitches, q.percent
-FROM qualified q JOIN ranked r ON q.season = r.season AND q.pitcher_name = r.pitcher_name
+FROM qualified q JOIN ranked r ON q.season = r.season AND q.pitcher_name IS NOT DISTINCT FROM r.pitcher_name
 WHERE r.rank_in_season <= 10"""
 
 NTH_BUSIEST_PITCHER_SQL = FEATURES_WITH + _VOLUME_RANK_CTE + """
@@ -369,7 +369,8 @@ sizes AS (SELECT season, pitcher_name, CAST(COUNT(*) AS INTEGER) AS arsenal_size
           FROM arsenal GROUP BY season, pitcher_name),
 cohort AS (SELECT season, pitcher_name, pitches FROM sizes WHERE arsenal_size = 3),
 cohort_size AS (SELECT season, COUNT(*) AS n FROM cohort GROUP BY season),
-cohort_types AS (SELECT a.* FROM arsenal a JOIN cohort c USING (season, pitcher_name))"""
+cohort_types AS (SELECT a.* FROM arsenal a JOIN cohort c
+                 ON a.season = c.season AND a.pitcher_name IS NOT DISTINCT FROM c.pitcher_name)"""
 
 ARSENAL_SIZE_DISTRIBUTION_SQL = FEATURES_WITH + _ARSENAL_CTE + """
 SELECT season, arsenal_size, COUNT(*) AS pitchers FROM sizes GROUP BY season, arsenal_size"""

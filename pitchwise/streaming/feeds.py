@@ -29,10 +29,8 @@ from pitchwise.sources.schemas import GAME_FEEDS
 from pitchwise.sources.store import _fs_path, path_exists
 from pitchwise.sources.tables import Tables
 
-BUCKETS = 64
 PITCH_COLUMNS = ("season", "game_date", "game_id", "at_bat_index", "event_idx", "pitcher_id",
                  "pitcher_name", "balls", "strikes", "raw_pitch_type", "pitch_type", "count")
-TALLY_COLUMNS = ("season", "game_id", "pitcher_id", "pitch_type", "pitches")
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
@@ -50,89 +48,70 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _bucket(col: str = "game_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
 class FeedIngest:
-    """Merges micro-batches of feed documents into the output tables."""
+    """Appends micro-batches of feed documents and reads the current state.
+
+    A batch writes only its own folder of each table, keyed by ``batch_id``:
+    the pitches and tallies of its documents, and their ``versions``
+    (game_id, fetched_at). Which document is in force, and whether its game
+    is finished, is decided when the tables are read, so a game that finishes
+    later appears then and a newer document hides the rows of an older one
+    even if it has no pitches itself.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
-        self.spark = spark
+        self.spark, self.data_dir = spark, data_dir
         self.out = out_dir.rstrip("/")
-        t = Tables(spark, data_dir)
-        # The finished-game list is small next to the documents; it is
-        # computed once and written, then read by every micro-batch.
-        games_path = f"{self.out}/_games"
-        if not path_exists(spark, games_path):
-            ingest.season_games(t.season_calendar, t.game_schedule).write.mode(
-                "overwrite").parquet(games_path)
-        self.games = spark.read.parquet(games_path)
 
     def table(self, name: str) -> DataFrame | None:
         path = f"{self.out}/{name}"
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
-    def _replace_buckets(self, name: str, current: DataFrame | None, replaced: DataFrame,
-                         new_rows: DataFrame, columns, staging: str) -> None:
-        """Rewrite the touched buckets of ``name``: drop replaced games, add new rows."""
-        touched = replaced.select("bucket").distinct()
-        parts = [new_rows.select(*columns, "bucket")]
-        if current is not None:
-            kept = (current.join(touched, "bucket", "left_semi")
-                    .join(replaced.select("game_id"), "game_id", "left_anti"))
-            parts.insert(0, kept.select(*columns, "bucket"))
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        merged.write.parquet(f"{staging}/{name}")
-        (self.spark.read.parquet(f"{staging}/{name}").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(f"{self.out}/{name}"))
-
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        spark = self.spark
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch; applying the same ``batch_id`` again leaves the same tables."""
+        def write(rows: DataFrame, name: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{self.out}/{name}/batch_id={batch_id}")
+
         checked = ingest.check_documents(batch)
-        bad = checked.filter(F.col("problem").isNotNull()).select("game_id", "fetched_at", "problem")
-        if batch_id is None:
-            bad.write.mode("append").parquet(f"{self.out}/quarantine")
-        else:
-            bad.write.mode("overwrite").parquet(f"{self.out}/quarantine/batch_id={batch_id}")
-        incoming = ingest.latest_documents(batch, self.games)
+        write(checked.filter(F.col("problem").isNotNull()).select("game_id", "fetched_at", "problem"),
+              "quarantine")
+        incoming = ingest.latest_documents(batch)
         versions = self.table("versions")
         if versions is not None:
-            incoming = (incoming.join(versions.select("game_id", F.col("fetched_at").alias("_applied")),
-                                      "game_id", "left")
-                        .filter(F.col("_applied").isNull()
-                                | (F.col("fetched_at") > F.col("_applied")))
+            applied = (versions.filter(F.col("batch_id") != batch_id).groupBy("game_id")
+                       .agg(F.max("fetched_at").alias("_applied")))
+            incoming = (incoming.join(applied, "game_id", "left")
+                        .filter(F.col("_applied").isNull() | (F.col("fetched_at") > F.col("_applied")))
                         .drop("_applied"))
-        staging = scratch_path(spark, "ingest-batch")
-        # The winning documents are written once; every table below reads them.
-        incoming.withColumn("bucket", _bucket()).write.parquet(f"{staging}/docs")
-        docs = spark.read.parquet(f"{staging}/docs")
-        replaced = docs.select("game_id", "bucket", "fetched_at")
-        if replaced.limit(1).count() == 0:
-            fs, p = _fs_path(spark, staging)
-            fs.delete(p, True)
-            return
-        pitch_rows = ingest.pitches(ingest.at_bats(docs.drop("bucket"))).select(*PITCH_COLUMNS)
-        pitch_rows = pitch_rows.withColumn("bucket", _bucket())
-        tallies = (pitch_rows.groupBy("season", "game_id", "pitcher_id", "pitch_type", "bucket")
-                   .agg(F.count(F.lit(1)).alias("pitches")))
-        self._replace_buckets("pitches", self.table("pitches"), replaced, pitch_rows,
-                              PITCH_COLUMNS, staging)
-        self._replace_buckets("tallies", self.table("tallies"), replaced, tallies,
-                              TALLY_COLUMNS, staging)
-        # Versions last: a batch that fails before this point is re-applied whole.
-        self._replace_buckets("versions", versions, replaced, replaced,
-                              ("game_id", "fetched_at"), staging)
-        fs, p = _fs_path(spark, staging)
-        fs.delete(p, True)
+        rows = ingest.pitches(ingest.at_bats(incoming)).select(
+            "game_id", "fetched_at", *[c for c in PITCH_COLUMNS if c not in ("season", "game_date", "game_id")])
+        write(rows, "pitches")
+        written = self.spark.read.parquet(f"{self.out}/pitches/batch_id={batch_id}")
+        write(written.groupBy("game_id", "fetched_at", "pitcher_id", "pitch_type")
+              .agg(F.count(F.lit(1)).alias("pitches")), "tallies")
+        # Versions last: rows without one are never read.
+        write(incoming.select("game_id", "fetched_at"), "versions")
+
+    def _current(self, name: str) -> DataFrame | None:
+        """Rows of the documents in force of the games finished by now, with season and date."""
+        rows, versions = self.table(name), self.table("versions")
+        if rows is None or versions is None:
+            return None
+        t = Tables(self.spark, self.data_dir)
+        # A game listed in two seasons belongs to the earlier one.
+        games = (ingest.season_games(t.season_calendar, t.game_schedule).groupBy("game_id")
+                 .agg(F.min(F.struct("season", "game_date")).alias("g"))
+                 .select("game_id", "g.season", "g.game_date"))
+        latest = versions.groupBy("game_id").agg(
+            F.max(F.struct("fetched_at", "batch_id")).alias("v")).select("game_id", "v.fetched_at", "v.batch_id")
+        return rows.join(latest.join(games, "game_id"), ["game_id", "fetched_at", "batch_id"])
 
     def pitches(self) -> DataFrame:
-        rows = self.table("pitches")
+        rows = self._current("pitches")
         if rows is None:
             return _empty(self.spark, ", ".join(
                 f"{c} {t}" for c, t in zip(PITCH_COLUMNS, (
@@ -146,7 +125,7 @@ class FeedIngest:
 
     def pitcher_tallies(self) -> DataFrame:
         """Pitches per (season, pitcher_id, pitch_type) and the pitcher-season total."""
-        rows = self.table("tallies")
+        rows = self._current("tallies")
         if rows is None:
             return _empty(self.spark, "season int, pitcher_id bigint, pitch_type string, "
                                       "pitches bigint, total bigint")

@@ -64,3 +64,37 @@ def test_replaying_the_same_documents_changes_nothing(spark, odd_dir, scratch):
     docs.write.mode("append").parquet(landing)
     sink = feeds.run_ingest(spark, odd_dir, landing, f"{scratch}/out", f"{scratch}/ckpt")
     assert rows_of_spark(sink.pitches()) == before
+
+
+def _folder(spark, scratch, odd_dir, name, status):
+    """A data folder whose schedule lists the finished games with the given status for half of them."""
+    t = Tables(spark, odd_dir)
+    late = F.col("game_id") % 2 == 0
+    t.season_calendar.write.parquet(f"{scratch}/{name}/season_calendar.parquet")
+    (t.game_schedule.withColumn("status", F.when(late, status).otherwise(F.col("status")) if status
+                                else F.col("status"))
+     .write.parquet(f"{scratch}/{name}/game_schedule.parquet"))
+    return f"{scratch}/{name}"
+
+
+def test_a_game_that_finishes_after_its_documents_arrived_is_kept(spark, odd_dir, scratch):
+    docs = Tables(spark, odd_dir).game_feeds
+    sink = feeds.FeedIngest(spark, _folder(spark, scratch, odd_dir, "before", "Scheduled"), f"{scratch}/out")
+    sink.merge(docs, 0)
+    early = sink.pitches().count()
+    sink = feeds.FeedIngest(spark, _folder(spark, scratch, odd_dir, "after", None), f"{scratch}/out")
+    expected = season_features(spark, odd_dir).count()
+    assert early < expected == sink.pitches().count()
+
+
+def test_a_newer_document_without_plays_removes_the_older_rows(spark, odd_dir, scratch):
+    docs = Tables(spark, odd_dir).game_feeds
+    sink = feeds.FeedIngest(spark, odd_dir, f"{scratch}/out")
+    sink.merge(docs, 0)
+    game = sink.pitches().first()["game_id"]
+    # made up for the test: a later fetch of the game that lists no plays
+    empty = (docs.filter(F.col("game_id") == game).limit(1)
+             .withColumn("fetched_at", F.expr("timestamp'2100-01-01'"))
+             .withColumn("allPlays", F.expr("slice(allPlays, 1, 0)")))
+    sink.merge(empty, 1)
+    assert sink.pitches().filter(F.col("game_id") == game).count() == 0
