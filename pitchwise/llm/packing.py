@@ -120,7 +120,9 @@ def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 12, phases:
                     left[a] -= b * times
         if not placed:
             break
-    return plan + _best_fit(left, capacity)
+    plan += _best_fit(left, capacity)
+    plain = _best_fit(counts, capacity)  # wins now and then where few pieces leave little to choose from
+    return min(plan, plain, key=lambda patterns: sum(times for _, times in patterns))
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
