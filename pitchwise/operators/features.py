@@ -188,6 +188,22 @@ FEATURE_COLUMNS = (
 SOURCE_COLUMN = "source_fetched_at"
 
 
+def column_type(name: str) -> str:
+    """SQL type of a column of the feature table."""
+    if name == "game_date":
+        return "date"
+    if name in ("game_id", "pitcher_id", "batter_id", "nth_season_pitch") or name.endswith("_count"):
+        return "bigint"
+    if name in ("season", "at_bat_index", "event_idx", "inning", "home_score", "away_score", "outs",
+                "balls", "strikes"):
+        return "int"
+    if name in RATE_COLUMNS:
+        return "double"
+    if name in ("top", "pitcher_lefty", "batter_lefty") or name.startswith(("runner_", "lag_")):
+        return "boolean"
+    return "string"
+
+
 PREVIOUS_RATE_COLUMNS = tuple(f"prev_{c}" for c in RATE_COLUMNS)
 
 
