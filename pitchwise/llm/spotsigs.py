@@ -9,16 +9,19 @@ pass the ratio of the set sizes, so sets of very different length need no look.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from pitchwise.llm.bagminhash import GOLDEN, mix
+from pitchwise.llm.common import materialize
 
 # The most common function words of English, German, French and Spanish.
 ANCHORS = """
@@ -120,3 +123,40 @@ def fingerprints(docs: DataFrame, rows_per_part: int = 5000) -> DataFrame:
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], FINGERPRINT_SCHEMA)
     return _neighbours(docs, rows_per_part).mapInPandas(run, FINGERPRINT_SCHEMA)
+
+
+def like_documents(spark: SparkSession, docs: DataFrame, is_query: Column, least: float = 0.8) -> DataFrame:
+    """All documents whose fingerprints are like those of the documents that ``is_query`` selects.
+
+    Returns ``query_id``, ``doc_id`` and ``likeness`` (``least`` or more), without
+    the query itself. Signatures are partitioned by the length of their set, and
+    a query looks only into the lengths that can reach ``least``. It looks up its
+    rarest signatures, as many as make it certain that a like set holds one of
+    them. Texts without words (null, empty) match nothing.
+    """
+    @F.pandas_udf("array<long>")
+    def spots(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: signatures(t or "").astype(np.int64))
+
+    length = lambda size: F.floor(F.log(size) / -math.log(least)).cast("int")
+    prints = materialize(spark, docs.select("doc_id", spots("text").alias("spots"), is_query.alias("asks"))
+                         .withColumn("size", F.size("spots")).where("size > 0").dropDuplicates(["doc_id"]), "spots")
+    index = prints.select("doc_id", "size", length(F.col("size")).alias("length"), F.explode("spots").alias("spot"))
+    asked = prints.where("asks").select(F.col("doc_id").alias("query_id"), F.col("size").alias("query_size"),
+                                        F.explode("spots").alias("spot"))
+    rarest = W.partitionBy("query_id").orderBy("n", "spot")
+    probes = (asked.join(index.groupBy("spot").agg(F.count("*").alias("n")), "spot")
+              .withColumn("place", F.row_number().over(rarest))
+              .where(F.col("place") <= F.col("query_size") - F.ceil(F.col("query_size") * least - 1e-9) + 1)
+              .withColumn("length", F.explode(F.sequence(length(F.col("query_size")) - 1,
+                                                         length(F.col("query_size")) + 1))))
+    near = (probes.join(index, ["length", "spot"]).where("query_id != doc_id")
+            .where(F.least("size", "query_size") >= F.greatest("size", "query_size") * least - 1e-9)
+            .select("query_id", "doc_id").distinct())
+    shared = F.size(F.array_intersect("query_spots", "spots"))
+    return (near.join(prints.select("doc_id", "spots"), "doc_id")
+            .join(prints.where("asks").select(F.col("doc_id").alias("query_id"),
+                                              F.col("spots").alias("query_spots")), "query_id")
+            .select("query_id", "doc_id",
+                    (shared / (F.size("query_spots") + F.size("spots") - shared)).alias("likeness"))
+            .where(F.col("likeness") >= least))

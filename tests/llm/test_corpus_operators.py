@@ -148,6 +148,14 @@ def test_fingerprints_survive_an_edit(docs, texts):
     assert rows[5]["edited_sha256"] == spotsigs.sha256(previous).hexdigest()
 
 
+def test_like_documents_match_brute_force(spark, docs, texts):
+    prints = [spotsigs.signatures(t or "") for t in texts]
+    expected = {(i, j) for i in range(0, len(texts), 2) for j in range(len(texts))
+                if i != j and len(prints[i]) and len(prints[j]) and spotsigs.likeness(prints[i], prints[j]) >= 0.4}
+    found = spotsigs.like_documents(spark, docs, F.col("doc_id") % 2 == 0, least=0.4).collect()
+    assert expected and sorted(expected) == sorted((r["query_id"], r["doc_id"]) for r in found)
+
+
 def test_token_counts_equal_the_library(docs, texts):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
     library, rng = Tokenizer.from_file(path), random.Random(7)
