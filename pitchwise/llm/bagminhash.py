@@ -147,14 +147,14 @@ def sketch(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, SKETCH_SCHEMA)
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (``a``, ``b``) with whether their bags overlap enough."""
+def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose bags overlap enough."""
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([overlap(x, y) >= threshold for x, y in zip(left, right)], dtype=bool)
 
     of = lambda end: bags.select(F.col("doc_id").alias(end), F.col("bag").alias(f"bag_{end}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", similar("bag_a", "bag_b").alias("linked"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("bag_a", "bag_b")).select("a", "b")
 
 
 def sharper_bands(bags: DataFrame) -> DataFrame:
@@ -177,10 +177,24 @@ def sharper_bands(bags: DataFrame) -> DataFrame:
             .select("doc_id", F.posexplode("bands").alias("band", "value")))
 
 
-def similar_texts(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``-``b`` between different texts (``nodes``: ``doc_id``, ``bands``)."""
+def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the classes of both ends; a text without links is a class of its own."""
+    for end in ("a", "b"):
+        of = classes.select(F.col("doc_id").alias(end), F.col("class_id").alias("_class"))
+        pairs = (pairs.join(of, end, "left").withColumn(f"class_{end}", F.coalesce("_class", end))
+                 .drop("_class"))
+    return pairs
+
+
+def text_classes(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Class (``class_id``, its smallest member) of every text that has a near duplicate.
+
+    ``nodes`` holds ``doc_id`` and ``bands`` of each different text. Every round
+    joins the classes known so far, so no round repeats an earlier one's work.
+    """
     waiting = materialize(spark, nodes.select("doc_id", F.posexplode("bands").alias("band", "value")), "bands")
-    links, bags, representatives = None, None, 1
+    classes = spark.createDataFrame([], "doc_id long, class_id long")
+    bags, representatives = None, 1
     while True:
         # every fourth band orders its texts differently, so a text meets several representatives
         order = F.xxhash64("doc_id", F.pmod("band", F.lit(4)))
@@ -197,17 +211,12 @@ def similar_texts(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, th
         if first_round:
             met = meets.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             bags = materialize(spark, sketches.select("doc_id", "bag").join(met, "doc_id"), "bags")
-        judged = materialize(spark, _verified(meets.select("a", "b").distinct(), bags, threshold), "judged-pairs")
-        found = judged.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        # texts that other links already put in the representative's class need no further test
-        classes = components(spark, links)
-        of = lambda end: classes.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}"))
-        apart = F.coalesce("class_a", "a") != F.coalesce("class_b", "b")
-        judged = (judged.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                  .select("a", "b", apart.alias("apart")))
-        failed = (meets.join(judged, ["a", "b"]).groupBy("a", "band", "value")
-                  .agg(F.every("apart").alias("apart")).where("apart"))
+        # texts that other links already put in the representative's class need no test
+        untested = (_with_classes(meets.select("a", "b").distinct(), classes)
+                    .where("class_a != class_b").select("a", "b"))
+        classes = merged_classes(spark, classes, _linked(untested, bags, threshold))
+        failed = (_with_classes(meets, classes).groupBy("a", "band", "value")
+                  .agg(F.every(F.expr("class_a != class_b")).alias("apart")).where("apart").drop("apart"))
         if first_round:  # texts that share a long passage but are no duplicates would meet for ever
             mixed = failed.select("band", "value").distinct()
             members = meets.join(mixed, ["band", "value"]).select(F.explode(F.array("a", "b")).alias("doc_id"))
@@ -215,17 +224,30 @@ def similar_texts(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, th
         else:
             waiting = (failed.join(hubs.withColumnRenamed("b", "a"), ["a", "band", "value"], "left_anti")
                        .select(F.col("a").alias("doc_id"), "band", "value"))
-            representatives *= 4  # few texts are left, so more of them can represent
+            representatives *= 16  # few texts are left, so more of them can represent
         waiting = materialize(spark, waiting, "bands")
         if waiting.isEmpty():
-            return links
+            return classes
+
+
+def merged_classes(spark: SparkSession, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after joining those between which there are new links."""
+    between = materialize(spark, _with_classes(links, classes).where("class_a != class_b")
+                          .select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "links")
+    if between.isEmpty():
+        return classes
+    merged = components(spark, between)
+    into = merged.select(F.col("doc_id").alias("class_id"), F.col("class_id").alias("into"))
+    known = (classes.join(into, "class_id", "left")
+             .select("doc_id", F.coalesce("into", "class_id").alias("class_id")))
+    return materialize(spark, known.union(merged.join(classes, "doc_id", "left_anti")), "classes")
 
 
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Smallest member (``class_id``) of each linked text's connected component."""
-    both = materialize(spark, links.union(links.select("b", "a")).distinct(), "links")
-    label = both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.first("a")).alias("class_id"))
-    label = materialize(spark, label, "labels")
+    both = links.union(links.select("b", "a"))
+    label = materialize(spark, both.groupBy(F.col("a").alias("doc_id")).agg(
+        F.least(F.min("b"), F.first("a")).alias("class_id")), "labels")
     while True:
         near = (both.join(label.withColumnRenamed("doc_id", "b"), "b")
                 .groupBy(F.col("a").alias("doc_id")).agg(F.min("class_id").alias("near")))
@@ -250,9 +272,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     sketches = materialize(spark, sketch(docs), "sketches")
     texts = materialize(spark, sketches.groupBy("copy").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "texts")
-    links = materialize(spark, similar_texts(spark, sketches, texts.select("doc_id", "bands"), threshold)
-                        .distinct(), "links")
-    of_text = (texts.drop("bands").join(components(spark, links), "doc_id", "left")
+    classes = text_classes(spark, sketches, texts.select("doc_id", "bands"), threshold)
+    of_text = (texts.drop("bands").join(classes, "doc_id", "left")
                .select("copy", "copies", F.coalesce("class_id", "doc_id").alias("class_id")))
     return sketches.select("doc_id", "copy").join(of_text, "copy").select("doc_id", "class_id", "copies")
 
