@@ -11,8 +11,10 @@ no later point can matter.
 Signatures are cut into bands. Texts that share a band meet a representative
 of it, never all of each other, and the true overlap of their bags decides.
 Bands in which a text fails, and is not of that class by way of others, are mixed:
-their texts get a second signature with more and longer bands. There, those that
-still fail choose the next representative, until every text has met every class.
+their texts get a second signature with more and longer bands. There the texts with
+most links represent first, and a band stays whole until all of its texts are of one
+class: a text may be unlike a representative, yet like one of its class. What is still
+apart after a few representatives is looked up by its rarest shingles.
 """
 
 from __future__ import annotations
@@ -158,7 +160,7 @@ def _linked(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
 
 def sharper_bands(bags: DataFrame) -> DataFrame:
-    """More and longer bands (``doc_id``, ``band``, ``value``) for texts that the first ones mixed up.
+    """More and longer bands (``doc_id``, ``size`` of the bag, ``bands``) for texts that the first ones mixed up.
 
     Bags are stored as sets, so every element has weight 1 here.
     """
@@ -167,14 +169,14 @@ def sharper_bands(bags: DataFrame) -> DataFrame:
             for at in range(0, len(batch), TOGETHER // 8):
                 part = batch.iloc[at:at + TOGETHER // 8]
                 sets = [np.frombuffer(b, dtype=np.uint32).astype(np.uint64) for b in part["bag"]]
-                owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+                sizes = list(map(len, sets))
+                owner = np.repeat(np.arange(len(sets)), sizes)
                 values = signatures(np.concatenate(sets), np.ones(len(owner), dtype=np.int64), owner,
                                     len(sets), SHARP_SLOTS)
-                bands = band_hashes(values, SHARP_ROWS)
-                yield pd.DataFrame({"doc_id": part["doc_id"], "bands": list(bands)})
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "size": sizes,
+                                    "bands": list(band_hashes(values, SHARP_ROWS))})
 
-    return (bags.mapInPandas(run, "doc_id long, bands array<long>")
-            .select("doc_id", F.posexplode("bands").alias("band", "value")))
+    return bags.select("doc_id", "bag").mapInPandas(run, "doc_id long, size long, bands array<long>")
 
 
 def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -189,45 +191,86 @@ def _with_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def text_classes(spark: SparkSession, sketches: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """Class (``class_id``, its smallest member) of every text that has a near duplicate.
 
-    ``nodes`` holds ``doc_id`` and ``bands`` of each different text. Every round
-    joins the classes known so far, so no round repeats an earlier one's work.
+    ``nodes`` holds ``doc_id`` and ``bands`` of each different text.
     """
-    waiting = materialize(spark, nodes.select("doc_id", F.posexplode("bands").alias("band", "value")), "bands")
-    classes = spark.createDataFrame([], "doc_id long, class_id long")
-    bags, representatives = None, 1
-    while True:
-        # every fourth band orders its texts differently, so a text meets several representatives
-        order = F.xxhash64("doc_id", F.pmod("band", F.lit(4)))
-        place = F.row_number().over(W.partitionBy("band", "value").orderBy(order, "doc_id"))
-        hubs = (waiting.groupBy("band", "value").agg(F.min(F.struct(order, "doc_id")).alias("first"),
-                                                     F.count("*").alias("n"))
-                .where("n > 1").select("band", "value", F.col("first.doc_id").alias("b"))
-                if bags is None else
-                waiting.withColumn("place", place).where(F.col("place") <= representatives)
-                .select("band", "value", F.col("doc_id").alias("b")))
-        meets = materialize(spark, waiting.join(hubs, ["band", "value"]).where("doc_id != b")
-                            .withColumnRenamed("doc_id", "a"), "band-pairs")
-        first_round = bags is None
-        if first_round:
-            met = meets.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            bags = materialize(spark, sketches.select("doc_id", "bag").join(met, "doc_id"), "bags")
-        # texts that other links already put in the representative's class need no test
-        untested = (_with_classes(meets.select("a", "b").distinct(), classes)
-                    .where("class_a != class_b").select("a", "b"))
-        classes = merged_classes(spark, classes, _linked(untested, bags, threshold))
-        failed = (_with_classes(meets, classes).groupBy("a", "band", "value")
-                  .agg(F.every(F.expr("class_a != class_b")).alias("apart")).where("apart").drop("apart"))
-        if first_round:  # texts that share a long passage but are no duplicates would meet for ever
-            mixed = failed.select("band", "value").distinct()
-            members = meets.join(mixed, ["band", "value"]).select(F.explode(F.array("a", "b")).alias("doc_id"))
-            waiting = sharper_bands(bags.join(members.distinct(), "doc_id"))
-        else:
-            waiting = (failed.join(hubs.withColumnRenamed("b", "a"), ["a", "band", "value"], "left_anti")
-                       .select(F.col("a").alias("doc_id"), "band", "value"))
-            representatives *= 16  # few texts are left, so more of them can represent
-        waiting = materialize(spark, waiting, "bands")
+    bands = materialize(spark, nodes.select("doc_id", F.posexplode("bands").alias("band", "value")), "bands")
+    # every fourth band orders its texts differently, so a text meets several representatives
+    order = F.xxhash64("doc_id", F.pmod("band", F.lit(4)))
+    hubs = (bands.groupBy("band", "value").agg(F.min(F.struct(order, "doc_id")).alias("first"),
+                                               F.count("*").alias("n"))
+            .where("n > 1").select("band", "value", F.col("first.doc_id").alias("b")))
+    meets = materialize(spark, bands.join(hubs, ["band", "value"]).where("doc_id != b")
+                        .withColumnRenamed("doc_id", "a"), "band-pairs")
+    met = meets.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    bags = materialize(spark, sketches.select("doc_id", "bag").join(met, "doc_id"), "bags")
+    links = materialize(spark, _linked(meets.select("a", "b").distinct(), bags, threshold), "links")
+    classes = merged_classes(spark, spark.createDataFrame([], "doc_id long, class_id long"), links)
+
+    mixed = _with_classes(meets, classes).where("class_a != class_b").select("band", "value").distinct()
+    members = meets.join(mixed, ["band", "value"]).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    known = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    first = W.partitionBy("band", "value").orderBy(F.desc_nulls_last("links"), order, "doc_id")
+    waiting = (sharper_bands(bags.join(members, "doc_id")).join(known, "doc_id", "left").join(classes, "doc_id", "left")
+               .select("doc_id", "size", "links", "class_id", F.posexplode("bands").alias("band", "value"))
+               .withColumn("place", F.row_number().over(first)).drop("links"))
+    return _compared_in_bands(spark, waiting, bags, classes, threshold)
+
+
+def _compared_in_bands(spark: SparkSession, waiting: DataFrame, bags: DataFrame, classes: DataFrame,
+                       threshold: float) -> DataFrame:
+    """The classes after comparing all texts of a band, except those already of one class.
+
+    ``waiting`` holds each text's ``place`` in its bands. In every round the next
+    places represent their band and leave it; a band of one class is finished.
+    """
+    band = W.partitionBy("band", "value")
+    for done, upto in ((0, 1), (1, 16), (16, None)):
+        own = F.coalesce("class_id", "doc_id")
+        waiting = materialize(spark, waiting.withColumn("class_id", own)
+                              .withColumn("low", F.min("class_id").over(band))
+                              .withColumn("high", F.max("class_id").over(band))
+                              .where("low != high").drop("low", "high"), "bands")
         if waiting.isEmpty():
             return classes
+        if upto is None:
+            return merged_classes(spark, classes, _linked(_sharing_rarest(spark, waiting, bags, threshold),
+                                                          bags, threshold))
+        hubs = waiting.where(F.col("place") <= upto).select(
+            "band", "value", *[F.col(c).alias(f"hub_{c}") for c in ("doc_id", "size", "class_id", "place")])
+        pairs = (waiting.join(hubs, ["band", "value"]).where("place > hub_place and class_id != hub_class_id")
+                 .where(F.least("size", "hub_size") >= F.greatest("size", "hub_size") * threshold - 1e-6)
+                 .select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b")))
+        classes = merged_classes(spark, classes, _linked(pairs.distinct(), bags, threshold))
+        waiting = waiting.where(F.col("place") > upto).drop("class_id").join(classes, "doc_id", "left")
+
+
+def _sharing_rarest(spark: SparkSession, waiting: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of different classes that can be similar, judged by their rarest shingles.
+
+    With shingles ordered from rare to common, two similar bags share one so early
+    that enough of both is left after it. In each band only the texts outside its
+    largest class ask, which covers every pair of different classes.
+    """
+    @F.pandas_udf("array<long>")
+    def elements(bag: pd.Series) -> pd.Series:
+        return bag.map(lambda b: np.frombuffer(b, dtype=np.uint32).astype(np.int64))
+
+    largest = (waiting.groupBy("band", "value", "class_id").agg(F.count("*").alias("n"))
+               .groupBy("band", "value").agg(F.max(F.struct("n", "class_id")).alias("largest")))
+    texts = (waiting.join(largest, ["band", "value"]).groupBy("doc_id", "class_id", "size")
+             .agg(F.some(F.expr("class_id != largest.class_id")).alias("asks")))
+    shingle = materialize(spark, texts.join(bags, "doc_id").select(
+        "doc_id", "class_id", "size", "asks", F.explode(elements("bag")).alias("shingle")), "shingles")
+    rarest = W.partitionBy("doc_id").orderBy("n", "shingle")
+    early = materialize(spark, shingle.join(shingle.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+                        .withColumn("left", F.col("size") + 1 - F.row_number().over(rarest))
+                        .where(F.col("left") >= F.col("size") * threshold - 1e-6).drop("n"), "rarest")
+    other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "class_id", "size", "left")])
+    enough = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - 1e-6
+    return (early.where("asks").join(other, "shingle").where("class_id != other_class_id")
+            .where(F.least("left", "other_left") >= enough)
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b"))
+            .distinct())
 
 
 def merged_classes(spark: SparkSession, classes: DataFrame, links: DataFrame) -> DataFrame:

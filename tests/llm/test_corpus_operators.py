@@ -59,6 +59,20 @@ def test_near_duplicates_match_brute_force(spark, docs, texts):
     assert bagminhash.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_edited_versions_of_one_text_are_one_class(spark):
+    """Each version is like the original, but not like the other versions."""
+    rng = random.Random(11)
+    original = sentence(rng, 400).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 301):
+        words = list(original)
+        for at in rng.sample(range(3, 397), 7):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    found = bagminhash.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 301 and {r["class_id"] for r in found} == {0}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     left = {int(k): int(rng.integers(1, 9)) for k in rng.integers(1, 2**60, 60)}
