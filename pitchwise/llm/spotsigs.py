@@ -2,7 +2,9 @@
 
 Common words (articles, prepositions, auxiliaries) occur in running prose but
 hardly in menus and boilerplate. Each occurrence anchors a signature: the
-chain of the next content words after it. The set of a text's signatures is its
+chain of the next content words after it. Where many words in a row have no common
+word among them, the one with the smallest hash is an anchor, so that lists and
+other languages have signatures, too. The set of a text's signatures is its
 fingerprint; two fingerprints are compared by Jaccard similarity, which cannot
 pass the ratio of the set sizes, so sets of very different length need no look.
 """
@@ -10,6 +12,7 @@ pass the ratio of the set sizes, so sets of very different length need no look.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -31,21 +34,33 @@ au avec ce dans des du elle est et il la le les par pour que qui sur un une
 con de del el en es las los más no para por se su una y
 """.split()
 CHAIN = 2
+STRETCH = 12  # words in a row, of which at least one is an anchor
+WORD = re.compile(r"[^\W_]+")
 ANCHOR_HASHES = np.sort(np.array([xxhash.xxh3_64_intdigest(w) for w in set(ANCHORS)], dtype=np.uint64))
 FINGERPRINT_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                       "edited_fingerprint string, near_edited double, near_next double")
 
 
 def signatures(text: str) -> np.ndarray:
-    """Sorted distinct signature hashes; the start of the text is an anchor, too."""
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w in text.lower().split()], dtype=np.uint64)
+    """Sorted distinct signature hashes; the start of the text is an anchor, too.
+
+    Words are runs of letters and digits, or of any signs if a text has neither.
+    """
+    text = text.lower()
+    words = np.array([xxhash.xxh3_64_intdigest(w) for w in WORD.findall(text) or text.split()], dtype=np.uint64)
     if not len(words):
         return np.zeros(0, dtype=np.uint32)
     near = np.minimum(np.searchsorted(ANCHOR_HASHES, words), len(ANCHOR_HASHES) - 1)
-    anchored = ANCHOR_HASHES[near] == words
-    content = np.append(words[~anchored], np.zeros(CHAIN, dtype=np.uint64))
+    common = ANCHOR_HASHES[near] == words
+    anchored = common.copy()
+    if len(words) >= STRETCH:
+        before = np.append(0, np.cumsum(common))
+        bare = np.flatnonzero(before[STRETCH:] == before[:-STRETCH])
+        stretches = np.lib.stride_tricks.sliding_window_view(words, STRETCH)[bare]
+        anchored[bare + stretches.argmin(axis=1)] = True
+    content = np.append(words[~common], np.zeros(CHAIN, dtype=np.uint64))
     spots = np.flatnonzero(anchored)
-    chain = np.append(0, np.cumsum(~anchored)[spots])  # content words before each anchor
+    chain = np.append(0, np.cumsum(~common)[spots])  # content words up to each anchor
     value = np.append(np.uint64(1), words[spots])
     for k in range(CHAIN):
         value = value * GOLDEN + content[chain + k]

@@ -162,6 +162,17 @@ def test_fingerprints_survive_an_edit(docs, texts):
     assert rows[5]["edited_sha256"] == spotsigs.sha256(previous).hexdigest()
 
 
+def test_fingerprints_of_lists_and_of_words_with_signs():
+    rng = random.Random(5)
+    plain = " ".join(f"the {sentence(rng, 3)} of {sentence(rng, 2)}" for _ in range(30))
+    marked = " ".join(w + rng.choice(["!!", "&&&", ",", ""]) for w in plain.upper().split())
+    assert spotsigs.signatures(marked).tolist() == spotsigs.signatures(plain).tolist()
+    items = sentence(rng, 600).split()  # without any common word
+    whole, edited = (spotsigs.signatures(" | ".join(x)) for x in (items, items[:400] + sentence(rng, 200).split()))
+    assert len(whole) >= 600 // spotsigs.STRETCH and spotsigs.likeness(whole, edited) > 0.4
+    assert len(spotsigs.signatures("!!! ???")) == 1
+
+
 def test_like_documents_match_brute_force(spark, docs, texts):
     prints = [spotsigs.signatures(t or "") for t in texts]
     expected = {(i, j) for i in range(0, len(texts), 2) for j in range(len(texts))
