@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchwise.llm import (bagminhash, language_id, mixing, packing, search, shards, spotsigs, token_counts,
-                           toxicity, url_filter)
+from pitchwise.llm import (bagminhash, language_id, mixing, packing, phrases, search, shards, spelling, spotsigs,
+                           token_counts, toxicity, url_filter, warc)
 from pitchwise.llm.common import held_out, read_documents
 
 
@@ -82,3 +82,19 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
                           token_counts.token_count(tokenizer_file("byte_bpe_50k.json"), text).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(spark, read_documents(spark, data_dir))
+
+
+def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usual form of every longer word that the documents repeat."""
+    return spelling.spelling_variants(spark, spelling.word_occurrences(read_documents(spark, data_dir)))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record in web archives that keep each payload once."""
+    records = warc.archived_pages(spark, spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
