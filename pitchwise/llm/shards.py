@@ -11,7 +11,10 @@ texts there are.
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from functools import reduce
 from itertools import accumulate
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,38 +62,66 @@ def even_cuts(totals: list[int], shards: int, capacity: int) -> list[int]:
     return cuts
 
 
+class Range(NamedTuple):
+    """Texts with neighbouring hashes: the first and last hash, and their size."""
+
+    low: int
+    high: int
+    size: int
+    open: bool = True  # a shard of the smallest capacity may end here
+
+    def splits(self) -> bool:
+        return self.open and self.low != self.high
+
+
+def ranges_to_split(atoms: list[Range], totals: list[int], shards: int, capacity: int) -> set[int]:
+    """Ranges in which a cut may still move; at first only those far above the average size.
+
+    Whole ranges can raise the smallest capacity by at most the largest of
+    them, so the true cuts lie between where the greedy pass stops with that
+    much less and that much more.
+    """
+    heavy = {i for i, a in enumerate(atoms) if a.splits() and a.size > 4 * totals[-1] >> BITS}
+    if heavy:
+        return heavy
+    slack = max((a.size for a in atoms if a.splits()), default=0)
+    whole = max((a.size for a in atoms if not a.splits()), default=0)
+    least = max(-(-totals[-1] // shards), capacity - slack, whole)
+    ends = zip(greedy_ends(totals, 0, least, shards), greedy_ends(totals, 0, capacity + slack, shards))
+    near = {i for low, high in ends for i in range(low, min(high + 1, len(atoms)))}
+    return {i for i in near if atoms[i].splits()}
+
+
+def within(ranges: list[Range]) -> Column:
+    """True for hashes in one of the ranges; the conditions are paired up, so they nest only a few levels deep."""
+    tests = [F.col("hash").between(r.low, r.high) for r in ranges]
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[at:at + 2]) for at in range(0, len(tests), 2)]
+    return tests[0]
+
+
 def cut_points(texts: DataFrame, shards: int) -> list[int]:
     """First hash of every shard but the first (``texts``: ``hash``, ``size``)."""
-    def ranges(rows: DataFrame, bits: int) -> list:
+    def ranges(rows: DataFrame, bits: int) -> list[Range]:
         cell = F.shiftright("hash", 64 - bits)
-        return [tuple(r) for r in rows.groupBy(cell).agg(
-            F.min("hash"), F.max("hash"), F.sum("size")).drop(rows.columns[0]).collect()]
+        found = rows.groupBy(cell).agg(F.min("hash"), F.max("hash"), F.sum("size"))
+        return [Range(*r[1:]) for r in found.collect()]
 
     bits = BITS
-    atoms = sorted(r[-3:] for r in ranges(texts, bits))
-    while True:
-        totals = [0, *accumulate(a[2] for a in atoms)]
-        if len(totals) == 1:
-            return []
+    atoms = sorted(ranges(texts, bits))
+    while atoms:
+        totals = [0, *accumulate(a.size for a in atoms)]
         capacity = smallest_capacity(totals, shards)
-        # a cut can only fall between where the greedy pass would stop with the least and the most it may need
-        split = set()
-        least = max(-(-totals[-1] // shards), max([a[2] for a in atoms if a[0] == a[1]], default=0))
-        for c in (least, capacity):
-            split |= {min(e, len(atoms) - 1) for e in greedy_ends(totals, 0, c, shards)}
-        if bounds := list(zip(greedy_ends(totals, 0, least, shards), greedy_ends(totals, 0, capacity, shards))):
-            split |= {i for low, high in bounds for i in range(low, min(high + 1, len(atoms)))}
-        split |= set(even_cuts(totals, shards, capacity)) | {c - 1 for c in even_cuts(totals, shards, capacity)}
-        split = {i for i in split if 0 <= i < len(atoms) and atoms[i][0] != atoms[i][1]}
+        split = ranges_to_split(atoms, totals, shards, capacity)
         if not split or bits >= 60:
-            return [atoms[c][0] if c < len(atoms) else atoms[-1][1] + 1
+            return [atoms[c].low if c < len(atoms) else atoms[-1].high + 1
                     for c in even_cuts(totals, shards, capacity)]
-        inside = F.lit(False)
-        for i in split:
-            inside = inside | F.col("hash").between(atoms[i][0], atoms[i][1])
         bits += BITS
-        finer = ranges(texts.where(inside), bits)
-        atoms = sorted([a for i, a in enumerate(atoms) if i not in split] + [r[-3:] for r in finer])
+        finer = ranges(texts.where(within([atoms[i] for i in split])), bits)
+        only_heavy = all(atoms[i].size > 4 * totals[-1] >> BITS for i in split)
+        rest = [a._replace(open=a.open and only_heavy) for i, a in enumerate(atoms) if i not in split]
+        atoms = sorted(rest + finer)
+    return []
 
 
 def shard_of(hash_: Column, cuts: list[int]) -> Column:

@@ -136,6 +136,27 @@ def test_shards_hold_copies_together_within_the_smallest_capacity(spark, docs):
     assert max(sizes.values()) <= shards.smallest_capacity([0, *accumulate(groups)], 4)
 
 
+@pytest.mark.parametrize("heavy", [0, 3, 10])
+def test_shard_cuts_need_no_more_capacity_than_brute_force(spark, heavy):
+    """The heaviest text holds up to a third of all bytes."""
+    rng = random.Random(heavy)
+    sizes = {rng.randrange(-2**63, 2**63): rng.randrange(1, 3000) for _ in range(20_000)}
+    if heavy:
+        sizes[rng.randrange(-2**63, 2**63)] = sum(sizes.values()) // heavy
+    rows = spark.createDataFrame(list(sizes.items()), "hash long, size long")
+    cuts = shards.cut_points(rows, 8)
+    held = Counter()
+    for value, size in sizes.items():
+        held[sum(value >= cut for cut in cuts)] += size
+    low, high = max(sizes.values()), sum(sizes.values())
+    while low < high:  # smallest capacity for which filling one shard after the other needs at most eight
+        middle, used, room = (low + high) // 2, 0, 0
+        for _, size in sorted(sizes.items()):
+            used, room = (used, room - size) if size <= room else (used + 1, middle - size)
+        low, high = (low, middle) if used <= 8 else (middle + 1, high)
+    assert max(held.values()) <= low
+
+
 def test_search_matches_brute_force(spark, docs, texts):
     split = [(t or "").lower().split() for t in texts]
     average = sum(map(len, split)) / len(split)
