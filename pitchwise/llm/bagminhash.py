@@ -36,6 +36,7 @@ BAND_ROWS = 8
 SHARP_SLOTS = 2048
 SHARP_ROWS = 16
 TOGETHER = 128
+TOGETHER_LENGTH = 400_000
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 SKETCH_SCHEMA = "doc_id long, copy binary, bands array<long>, bag binary"
@@ -119,6 +120,23 @@ def band_hashes(values: np.ndarray, rows: int) -> np.ndarray:
     return band.astype(np.int64)
 
 
+def together(rows: pd.DataFrame, column: str, most: int) -> Iterator[pd.DataFrame]:
+    """Rows in small groups, so that the sketches of a group need little memory.
+
+    A group has at most ``most`` rows and, unless it is a single row, at most
+    ``TOGETHER_LENGTH`` characters or bytes in ``column``.
+    """
+    first, held = 0, 0
+    for at, value in enumerate(rows[column]):
+        size = len(value or "")
+        if at > first and (at - first == most or held + size > TOGETHER_LENGTH):
+            yield rows.iloc[first:at]
+            first, held = at, 0
+        held += size
+    if len(rows):
+        yield rows.iloc[first:]
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """Per document: a key that copies share, band hashes and the bag itself.
 
@@ -126,9 +144,8 @@ def sketch(docs: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), TOGETHER):
+            for part in together(batch, "text", TOGETHER):
                 rows, bags, wordless = [], [], []
-                part = batch.iloc[at:at + TOGETHER]
                 for doc_id, text in zip(part["doc_id"], part["text"]):
                     words = np.array([xxhash.xxh3_64_intdigest(w) for w in (text or "").lower().split()],
                                      dtype=np.uint64)
@@ -166,8 +183,7 @@ def sharper_bands(bags: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), TOGETHER // 8):
-                part = batch.iloc[at:at + TOGETHER // 8]
+            for part in together(batch, "bag", TOGETHER // 8):
                 sets = [np.frombuffer(b, dtype=np.uint32).astype(np.uint64) for b in part["bag"]]
                 sizes = list(map(len, sets))
                 owner = np.repeat(np.arange(len(sets)), sizes)

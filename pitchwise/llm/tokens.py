@@ -29,12 +29,12 @@ class WordTokenizer:
     special tokens) go through the library's whole pipeline.
     """
 
-    def __init__(self, path: str, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.symbols = byte_symbols()
         self.words = _Remembered(self._word, remembered)
-        self.parts = _Remembered(self._part, remembered)
+        self.parts = _Remembered(self._part, remembered // 4)
 
     def id_bytes(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -48,7 +48,7 @@ class WordTokenizer:
             return struct.pack(f"<{len(ids)}I", *ids)
         lower = word.lower()
         if lower.isalpha():
-            return self.parts[lower]
+            return self._part(lower)
         return b"".join(map(self.parts.__getitem__, WORD_PARTS.findall(lower)))
 
     def _part(self, part: str) -> bytes:
