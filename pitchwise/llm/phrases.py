@@ -30,7 +30,8 @@ LONGEST = 4
 BREAKS = ".,;:!?\n\x0B\x0C\r"
 TOKEN = re.compile(rf"[^ \t{BREAKS}]+|[{BREAKS}]")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
-TOGETHER = 2_000_000
+COUNTED_TOGETHER = 1_000_000
+MERGED_TOGETHER = 6_000_000
 CELL_BITS = 26
 BLOCK_BITS = 12
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -59,15 +60,15 @@ class Words(dict):
         return np.array([xxhash.xxh3_64_intdigest(word) for word in self.spelled], dtype=np.uint64)
 
 
-def numbered_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Words, dict[str, np.ndarray]]]:
-    """Texts as word numbers by language, about ``TOGETHER`` words at a time and never cut."""
+def numbered_texts(batches: Iterator[pd.DataFrame], together: int) -> Iterator[tuple[Words, dict[str, np.ndarray]]]:
+    """Texts as word numbers by language, about ``together`` words at a time and never cut."""
     words, texts, held = Words(), {}, 0
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            numbers = np.array([*map(words.__getitem__, TOKEN.findall(text)), 0], dtype=np.int64)
+            numbers = np.array([*map(words.__getitem__, TOKEN.findall(text)), 0], dtype=np.int32)
             texts.setdefault(lang, []).append(numbers)
             held += len(numbers)
-            if held >= TOGETHER:
+            if held >= together:
                 yield words, {lang: np.concatenate(parts) for lang, parts in texts.items()}
                 words, texts, held = Words(), {}, 0
     if held:
@@ -110,7 +111,7 @@ def frequent_cells(spark: SparkSession, texts: DataFrame, least: int) -> np.ndar
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros(1 << CELL_BITS, dtype=np.uint8)
-        for words, by_lang in numbered_texts(batches):
+        for words, by_lang in numbered_texts(batches, COUNTED_TOGETHER):
             hashes = words.hashes()
             for lang, numbers in by_lang.items():
                 for _, cells in phrase_cells(lang, numbers, hashes):
@@ -149,18 +150,18 @@ def stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for words, by_lang in numbered_texts(batches):
+        for words, by_lang in numbered_texts(batches, MERGED_TOGETHER):
             hashes = words.hashes()
             for lang, numbers in by_lang.items():
                 yield from partial_stripes(lang, numbers, words.spelled, hashes)
 
     def partial_stripes(lang: str, numbers: np.ndarray, spelled: list[str], hashes: np.ndarray):
-        prefix_of, prefixes = np.zeros(len(numbers), dtype=np.int64), [""]
+        prefix_of, prefixes = np.zeros(len(numbers), dtype=np.int32), [""]
         yield pd.DataFrame({"lang": [lang], "prefix": [""], "nexts": [[""]], "counts": [[np.count_nonzero(numbers)]]})
         for length, (starts, _) in enumerate(phrase_cells(lang, numbers, hashes, shared.value), 1):
             if not len(starts):
                 return
-            pairs, phrase, counts = np.unique(prefix_of[starts] * len(spelled) + numbers[starts + length - 1],
+            pairs, phrase, counts = np.unique(prefix_of[starts] * np.int64(len(spelled)) + numbers[starts + length - 1],
                                               return_inverse=True, return_counts=True)
             owners, nexts = pairs // len(spelled), [spelled[n] for n in pairs % len(spelled)]
             first = np.flatnonzero(np.diff(owners, prepend=-1))
