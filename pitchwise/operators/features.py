@@ -83,32 +83,33 @@ def game_totals_from_arrays(array_df: DataFrame) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in _TOTALS]))
 
 
-def season_offsets(per_game: DataFrame) -> DataFrame:
-    """Per game: map pitcher_id -> the pitcher's season totals before that game.
+def season_offsets(per_game: DataFrame, player: str = "pitcher_id",
+                   totals: tuple[str, ...] = _TOTALS) -> DataFrame:
+    """Per game: map from player to the player's season ``totals`` before that game.
 
     "Before" is (game_date, game_id) order. The per-game totals are
-    clustered once by (season, pitcher_id, game_date); the per-date sums and
+    clustered once by (season, player, game_date); the per-date sums and
     the within-date running sums both read that one exchange.
     """
-    per_game = per_game.repartition("season", "pitcher_id", "game_date")
-    per_date = (per_game.groupBy("season", "pitcher_id", "game_date")
-                .agg(*[F.sum(c).alias(c) for c in _TOTALS]))
-    w_date = (Window.partitionBy("season", "pitcher_id").orderBy("game_date")
+    per_game = per_game.repartition("season", player, "game_date")
+    per_date = (per_game.groupBy("season", player, "game_date")
+                .agg(*[F.sum(c).alias(c) for c in totals]))
+    w_date = (Window.partitionBy("season", player).orderBy("game_date")
               .rowsBetween(Window.unboundedPreceding, -1))
     date_prefix = per_date.select(
-        "season", "pitcher_id", "game_date",
-        *[F.coalesce(F.sum(c).over(w_date), F.lit(0)).alias(f"d_{c}") for c in _TOTALS])
-    w_game = (Window.partitionBy("season", "pitcher_id", "game_date").orderBy("game_id")
+        "season", player, "game_date",
+        *[F.coalesce(F.sum(c).over(w_date), F.lit(0)).alias(f"d_{c}") for c in totals])
+    w_game = (Window.partitionBy("season", player, "game_date").orderBy("game_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     game_prefix = per_game.select(
-        "season", "pitcher_id", "game_date", "game_id",
-        *[F.coalesce(F.sum(c).over(w_game), F.lit(0)).alias(f"g_{c}") for c in _TOTALS])
-    offsets = game_prefix.join(date_prefix, ["season", "pitcher_id", "game_date"], "inner")
+        "season", player, "game_date", "game_id",
+        *[F.coalesce(F.sum(c).over(w_game), F.lit(0)).alias(f"g_{c}") for c in totals])
+    offsets = game_prefix.join(date_prefix, ["season", player, "game_date"], "inner")
     offset_struct = F.struct(
-        *[(F.col(f"d_{c}") + F.col(f"g_{c}")).alias(c) for c in _TOTALS])
+        *[(F.col(f"d_{c}") + F.col(f"g_{c}")).alias(c) for c in totals])
     return (offsets.groupBy("game_id")
             .agg(F.map_from_entries(F.collect_list(
-                F.struct(F.col("pitcher_id"), offset_struct))).alias("_offsets")))
+                F.struct(F.col(player), offset_struct))).alias("_offsets")))
 
 
 def apply_season_rates(pitch_df: DataFrame, offsets: DataFrame,

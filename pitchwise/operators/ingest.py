@@ -140,6 +140,27 @@ def latest_documents(feeds: DataFrame, games: DataFrame | None = None) -> DataFr
             .drop("_doc_rank"))
 
 
+def reconcile_feeds(calendar: DataFrame, schedule: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Games between which schedule and feed disagree, one row each.
+
+    ``missing``: a season game without documents; ``invalid``: a season game
+    none of whose documents can be used; ``unscheduled``: a game with
+    documents that no schedule row lists. ``documents`` counts fetches.
+    """
+    games = season_games(calendar, schedule).groupBy("game_id").agg(F.min("game_date").alias("game_date"))
+    fetched = (check_documents(feeds)
+               .groupBy("game_id", "fetched_at").agg(F.max(F.col("problem").isNull()).alias("usable"))
+               .groupBy("game_id").agg(F.count("*").alias("documents"), F.max("usable").alias("usable")))
+    listed = schedule.select("game_id", F.lit(True).alias("listed")).distinct()
+    problem = (F.when(F.col("game_date").isNotNull() & F.col("documents").isNull(), "missing")
+               .when(F.col("game_date").isNotNull() & ~F.col("usable"), "invalid")
+               .when(F.col("listed").isNull(), "unscheduled"))
+    return (games.join(fetched, "game_id", "full").join(listed, "game_id", "left")
+            .select("game_id", problem.alias("problem"), "game_date",
+                    F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"))
+            .filter(F.col("problem").isNotNull()))
+
+
 # ---------------------------------------------------------------------------
 # At-bats
 # ---------------------------------------------------------------------------
@@ -227,6 +248,7 @@ filter(
     'is_pitch', e.isPitch,
     'balls_after', e.count.balls,
     'strikes_after', e.count.strikes,
+    'missed', coalesce(e.details.description IN ('Swinging Strike', 'Swinging Strike (Blocked)'), false),
     'raw_pitch_type', CASE WHEN e.details.description = '{auto}' THEN '{auto}'
                           ELSE e.details.type.description END)),
   x -> x.is_pitch)
@@ -239,7 +261,8 @@ filter(
     'balls', CASE WHEN j = 0 THEN 0 ELSE get(_pitch_events, j - 1).balls_after END,
     'strikes', CASE WHEN j = 0 THEN 0 ELSE get(_pitch_events, j - 1).strikes_after END,
     'raw_pitch_type', x.raw_pitch_type,
-    'pitch_type', {pitch_class})),
+    'pitch_type', {pitch_class},
+    'missed', x.missed)),
   x -> x.balls <= 3 AND x.strikes <= 2)
 """.format(pitch_class=pitch_class_sql("x.raw_pitch_type"))
 
@@ -279,8 +302,8 @@ def _at_bat_sequence_sql() -> str:
 def valid_pitch_arrays(at_bat_df: DataFrame) -> DataFrame:
     """At-bat rows with ``_valid``: the pitches that keep a valid pre-pitch count.
 
-    Each element holds event_idx, balls, strikes, raw_pitch_type and
-    pitch_type; the count before a pitch comes from the previous pitch
+    Each element holds event_idx, balls, strikes, raw_pitch_type, pitch_type
+    and missed (the batter swung and missed); the count before a pitch comes from the previous pitch
     event even when that pitch is itself dropped.
     """
     base = [c for c in at_bat_df.columns if c != "play_events"]

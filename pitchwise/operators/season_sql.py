@@ -123,7 +123,8 @@ ev AS (
   SELECT * EXCLUDE (e), e.isPitch AS is_pitch,
          e['count'].balls AS balls_after, e['count'].strikes AS strikes_after,
          CASE WHEN e.details.description = 'Automatic Ball' THEN 'Automatic Ball'
-              ELSE e.details.type.description END AS raw_pitch_type
+              ELSE e.details.type.description END AS raw_pitch_type,
+         COALESCE(e.details.description IN ('Swinging Strike', 'Swinging Strike (Blocked)'), false) AS missed
   FROM (SELECT * EXCLUDE (play_events), UNNEST(play_events) AS e,
                CAST(generate_subscripts(play_events, 1) - 1 AS INTEGER) AS event_idx
         FROM ab)
@@ -446,3 +447,29 @@ SELECT season, game_id, at_bat_index, event_idx, pitcher_id, pitch_type, nth_sea
        fastball_rate, * EXCLUDE (season, game_id, at_bat_index, event_idx, pitcher_id, pitch_type,
                                  nth_season_pitch, fastball_rate)
 FROM features"""
+
+FEED_RECONCILIATION_SQL = f"""
+WITH {_GAMES_CTE},
+docs AS (
+  SELECT game_id, COUNT(DISTINCT fetched_at) AS documents, BOOL_OR(({_INVALID_CASE}) IS NULL) AS usable
+  FROM game_feeds GROUP BY game_id
+),
+dated AS (SELECT game_id, MIN(game_date) AS game_date FROM games GROUP BY game_id)
+SELECT game_id, 'missing' AS problem, game_date, 0 AS documents
+FROM dated WHERE game_id NOT IN (SELECT game_id FROM docs)
+UNION ALL
+SELECT game_id, 'invalid', game_date, documents FROM dated JOIN docs USING (game_id) WHERE NOT usable
+UNION ALL
+SELECT game_id, 'unscheduled', NULL, documents
+FROM docs WHERE game_id NOT IN (SELECT game_id FROM game_schedule)
+"""
+
+BATTER_TYPE_FEATURES_SQL = f"""
+WITH {_FEATURES_CTE}
+SELECT game_id, at_bat_index, event_idx, batter_id,
+       {", ".join(f"COUNT(*) FILTER (pitch_type = '{t}') OVER w AS {t}_seen" for t in TYPES)},
+       {", ".join(f"AVG(missed::INT) FILTER (pitch_type = '{t}') OVER w AS {t}_miss_rate" for t in TYPES)}
+FROM labelled
+WINDOW w AS (PARTITION BY season, batter_id ORDER BY game_date, game_id, at_bat_index, event_idx
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

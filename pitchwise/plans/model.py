@@ -18,6 +18,7 @@ from pitchwise.functions.vocab import FEATURE_SETS, RATE_COLUMNS, TYPES
 from pitchwise.operators import network as nn
 from pitchwise.operators import prepare as prep
 from pitchwise.operators.features import PREVIOUS_RATE_COLUMNS
+from pitchwise.operators.importance import shuffled_losses
 from pitchwise.plans.season import season_features
 from pitchwise.session import scratch_path
 from pitchwise.sources.tables import Tables
@@ -236,6 +237,12 @@ class Evaluation:
     rates_by_observed: DataFrame
     predictions_by_observed: DataFrame
 
+    def write(self, path: str) -> None:
+        """Each table as Parquet in a folder of its name under ``path``."""
+        self.summary.coalesce(1).write.mode("overwrite").parquet(f"{path}/summary")
+        self.rates_by_observed.write.mode("overwrite").parquet(f"{path}/mean_rate_by_observed")
+        self.predictions_by_observed.write.mode("overwrite").parquet(f"{path}/mean_prediction_by_observed")
+
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str,
                           model_name: str = "simple") -> Evaluation:
@@ -262,9 +269,23 @@ def evaluate_stored_model(spark: SparkSession, data_dir: str,
     return Evaluation(summary, rates_by_observed(rates), predictions_by_observed(scored))
 
 
-def evaluate_pitch_model(spark: SparkSession, data_dir: str, model_name: str = "simple") -> DataFrame:
-    """Whole evaluation run; the per-type tables come with it on the same split."""
-    return evaluate_stored_model(spark, data_dir, model_name).summary
+def evaluate_pitch_model(spark: SparkSession, data_dir: str, model_name: str = "simple",
+                         output: str | None = None) -> DataFrame:
+    """Whole evaluation run; writes the summary and both per-type tables to ``output``."""
+    evaluation = evaluate_stored_model(spark, data_dir, model_name)
+    evaluation.write(output or scratch_path(spark, f"evaluation-tables-{model_name}"))
+    return evaluation.summary
+
+
+def feature_importance(spark: SparkSession, data_dir: str, model_name: str = "simple") -> DataFrame:
+    """Rise of a stored network's loss when one of its inputs is shuffled across all rows."""
+    rows = prep.training_rows(_features(spark, data_dir), model_name).select(
+        *KEY, prep.label_index(F.col("label")).alias("label_index"),
+        prep.feature_vector(model_name).alias("features"))
+    path = scratch_path(spark, f"importance-{model_name}")
+    rows.write.parquet(path)
+    losses = shuffled_losses(spark, spark.read.parquet(path), stored_network(spark, data_dir, model_name), model_name)
+    return losses.select(F.lit(model_name).alias("model_name"), "feature", "log_loss", "shuffled_log_loss", "rise")
 
 
 # ---------------------------------------------------------------------------
@@ -314,11 +335,16 @@ def score_requests(spark: SparkSession, requests: DataFrame, profiles: DataFrame
     return ScoringRun(sc.long_probabilities(scored), sc.rejected_requests(requests, profiles))
 
 
-def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole what-if run with the stored simple network; rejects are listed apart."""
+def score_scenarios(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whole what-if run with the stored simple network.
+
+    Requests that cannot be scored are written to ``output`` with their broken
+    rules or the unknown pitcher.
+    """
     t = Tables(spark, data_dir)
     run = score_requests(spark, t.scenarios, _stored_profiles(spark, data_dir),
                          nn.load_network(t.model_weights, "simple"))
+    run.rejected.write.mode("overwrite").parquet(output or scratch_path(spark, "rejected-requests"))
     return run.scores
 
 

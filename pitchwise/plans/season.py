@@ -119,3 +119,9 @@ def pitching_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score margin from the pitching side and whether it leads, trails or is tied."""
     return with_leading_team(season_features(spark, data_dir)).select(
         *KEY, F.col("pitching_lead").cast("int").alias("pitching_lead"), "leading_team")
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games to fetch, to fetch again or to add to the schedule before a season is built."""
+    t = Tables(spark, data_dir)
+    return ingest.reconcile_feeds(t.season_calendar, t.game_schedule, t.game_feeds)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEASON_PREFIX = "season="
+MARKER_DIR = "_built"
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -77,6 +78,19 @@ class SeasonStore:
             df = df.filter(F.col("season").isin(sorted(set(seasons))))
         return df
 
+    def built_seasons(self) -> set[int]:
+        """Seasons marked as complete, which also a season without rows can be."""
+        fs, p = _fs_path(self.spark, f"{self.path}/{MARKER_DIR}")
+        if not fs.exists(p):
+            return set()
+        return {int(s.getPath().getName()) for s in fs.listStatus(p)
+                if s.getPath().getName().lstrip("-").isdigit()}
+
+    def mark_built(self, seasons: Iterable[int]) -> None:
+        for season in seasons:
+            fs, p = _fs_path(self.spark, f"{self.path}/{MARKER_DIR}/{season}")
+            fs.create(p, True).close()
+
 
 class MissingSeasonError(ValueError):
     """A requested season has never been built into the store."""

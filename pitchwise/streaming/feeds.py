@@ -1,25 +1,24 @@
 """Streaming ingest of feed documents into labelled pitch rows and pitcher tallies.
 
 Documents arrive as Parquet files in a landing folder, in any order and any
-batching. Each micro-batch (``foreachBatch``) is merged into three tables
-under one output folder, all bucketed by ``game_id`` so that a batch only
-rewrites the buckets of the games it touches:
-
-- ``versions``: per game, the fetch time of the document its rows came from;
-- ``pitches``: the labelled pitch rows of each game's winning document;
-- ``tallies``: per game, pitcher and type, the number of those pitches.
-
-A document replaces a game's rows only when it is valid, belongs to a
-finished regular-season game and is newer than the applied one, so late,
-repeated and superseded documents change nothing. Invalid documents are
-written to ``quarantine``, one folder per micro-batch id, replaced when a
-batch is retried. Stream progress lives in a checkpoint folder;
-re-running a micro-batch after a failure gives the same tables, because
-the merge compares fetch times instead of appending.
+batching. Each micro-batch (``foreachBatch``) writes a folder of its own, named
+by its batch id, in every table under one output folder:
+
+- ``versions``: fetch time of each usable document that was newer than those before it;
+- ``pitches``: the labelled pitch rows of these documents;
+- ``tallies``: per game, pitcher and type, the number of those pitches;
+- ``quarantine``: documents that lack fields the extraction needs.
+
+Which document of a game is in force, and whether the game is finished, is
+decided when the tables are read. Late, repeated and superseded documents
+therefore change nothing, and a micro-batch that is run again after a failure
+replaces its own folders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,14 +86,17 @@ class FeedIngest:
             incoming = (incoming.join(applied, "game_id", "left")
                         .filter(F.col("_applied").isNull() | (F.col("fetched_at") > F.col("_applied")))
                         .drop("_applied"))
-        rows = ingest.pitches(ingest.at_bats(incoming)).select(
-            "game_id", "fetched_at", *[c for c in PITCH_COLUMNS if c not in ("season", "game_date", "game_id")])
-        write(rows, "pitches")
+        self.write_rows(ingest.pitches(ingest.at_bats(incoming)), batch_id, write)
+        # Versions last: rows without one are never read.
+        write(incoming.select("game_id", "fetched_at"), "versions")
+
+    def write_rows(self, pitches: DataFrame, batch_id: int, write: Callable[[DataFrame, str], None]) -> None:
+        """Write what is kept of a batch's pitches, with ``game_id`` and ``fetched_at`` in every row."""
+        write(pitches.select("game_id", "fetched_at",
+                             *[c for c in PITCH_COLUMNS if c not in ("season", "game_date", "game_id")]), "pitches")
         written = self.spark.read.parquet(f"{self.out}/pitches/batch_id={batch_id}")
         write(written.groupBy("game_id", "fetched_at", "pitcher_id", "pitch_type")
               .agg(F.count(F.lit(1)).alias("pitches")), "tallies")
-        # Versions last: rows without one are never read.
-        write(incoming.select("game_id", "fetched_at"), "versions")
 
     def _current(self, name: str) -> DataFrame | None:
         """Rows of the documents in force of the games finished by now, with season and date."""
@@ -135,20 +137,26 @@ class FeedIngest:
         return per_type.withColumn("total", total.cast("bigint"))
 
 
-def run_ingest(spark: SparkSession, data_dir: str, source_path: str, out_dir: str,
-               checkpoint: str, max_files_per_trigger: int | None = None) -> FeedIngest:
-    """Process every document available under ``source_path``, then stop.
+def run_stream(sink: FeedIngest, source_path: str, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> None:
+    """Feed every document available under ``source_path`` to ``sink``, then stop.
 
-    Restarting with the same ``checkpoint`` and ``out_dir`` resumes after
+    Restarting with the same ``checkpoint`` and output folder resumes after
     the last committed micro-batch.
     """
-    sink = FeedIngest(spark, data_dir, out_dir)
-    query = (feed_stream(spark, source_path, max_files_per_trigger).writeStream
+    query = (feed_stream(sink.spark, source_path, max_files_per_trigger).writeStream
              .foreachBatch(sink.merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+def run_ingest(spark: SparkSession, data_dir: str, source_path: str, out_dir: str,
+               checkpoint: str, max_files_per_trigger: int | None = None) -> FeedIngest:
+    """Ingest every document available under ``source_path`` into ``out_dir``."""
+    sink = FeedIngest(spark, data_dir, out_dir)
+    run_stream(sink, source_path, checkpoint, max_files_per_trigger)
     return sink
 
 

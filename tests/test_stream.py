@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from pitchwise.plans import season
 from pitchwise.plans.season import season_features
-from pitchwise.streaming import feeds
+from pitchwise.functions.vocab import RATE_COLUMNS
+from pitchwise.operators import network as nn
+from pitchwise.operators.prepare import feature_vector
+from pitchwise.plans.model import stored_network
+from pitchwise.plans.players import stored_profiles_by_id
+from pitchwise.streaming import feeds, forecasts
 from pitchwise.sources.tables import Tables
 from sqlcheck import rows_of_spark
 
@@ -98,3 +103,19 @@ def test_a_newer_document_without_plays_removes_the_older_rows(spark, odd_dir, s
              .withColumn("allPlays", F.expr("slice(allPlays, 1, 0)")))
     sink.merge(empty, 1)
     assert sink.pitches().filter(F.col("game_id") == game).count() == 0
+
+
+def test_forecasts_use_the_profile_of_the_season_before(spark, odd_dir, scratch):
+    docs = Tables(spark, odd_dir).game_feeds
+    net, profiles = stored_network(spark, odd_dir, "simple"), stored_profiles_by_id(spark, odd_dir)
+    landing, wave = f"{scratch}/landing", F.abs(F.xxhash64("game_id", "fetched_at")) % 2
+    for part in (0, 1):  # the stream is stopped and restarted between two waves of documents
+        docs.filter(wave == part).repartition(2).write.mode("append").parquet(landing)
+        sink = forecasts.PitchForecasts(spark, odd_dir, f"{scratch}/out", net, profiles)
+        feeds.run_stream(sink, landing, f"{scratch}/ckpt", max_files_per_trigger=1)
+    earlier = profiles.select((F.col("season") + 1).alias("season"), "pitcher_id", *RATE_COLUMNS)
+    rows = (season_features(spark, odd_dir).drop(*RATE_COLUMNS).join(earlier, ["season", "pitcher_id"])
+            .withColumn("features", feature_vector("simple")).filter("NOT exists(features, x -> x IS NULL)"))
+    expected = nn.predict(spark, rows, net).select(*forecasts.FORECAST_COLUMNS)
+    found = rows_of_spark(sink.forecasts())
+    assert found == rows_of_spark(expected) and len(found) > 100
