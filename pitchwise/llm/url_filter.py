@@ -16,24 +16,27 @@ from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
 
-# Invented addresses that stand for what a crawl wants and does not want.
+# Invented addresses of the kinds that a crawl does not want (gambling, pills, pornography, link spam,
+# advertising counters, malware) and of everyday sites. Paths are alike on both sides.
 BLOCKED = """
-casino-royal.test/slots/win www.casino-win.test/en/12 win-casino.test/de/804/ blog.live-casino.test/fr/61.html
-free-bets.test/football m.bets-today.test/en/318 sport-bets.test/es/77 www.free-bets.test/en/6 best-bets.test/fr/902
-cheap-pills.test/order www.pills-online.test/en/55 blog.cheap-pills.test/de/5 m.diet-pills.test/es/3 pharmacy.test/pills
-adult-x.test/videos m.adult-cams.test/en/404 www.adult-x.test/fr/8 blog.hot-adult.test/de/41 xxx-adult.test/en/9
-spam-farm.test/links www.link-farm.test/en/820 blog.spam-farm.test/es/20/ m.spam-links.test/de/7 seo-farm.test/en/31
-ads-track.test/pixel www.track-ads.test/en/66 m.ads-track.test/fr/12/ blog.ad-tracker.test/en/4 click-track.test/de/9
-warez-crack.test/keygen www.free-crack.test/en/18 malware-drop.test/install phish-login.test/verify fake-prize.test/en/2
+lucky-casino.test/slots/1 grandcasino24.test/en/12 m.casino-bonus.test/de/804/ www.poker-room.test/fr/61.html
+live-poker.test/games roulette-spins.test/en/318 www.jackpot-slots.test/es/77 betting-tips.test/en/6 betnow.test/fr/902
+www.sportbets365.test/en/7 blog.online-bets.test/de/3 discount-pills.test/shop www.pills-without-prescription.test/en/55
+cheapmeds.test/de/5 m.viagra-store.test/es/3 diet-pills-now.test/en/8 adult-videos.test/en/404 www.adultcams.test/fr/8
+xxx-clips.test/de/41 m.free-porn.test/en/9 sexchat.test/es/15 blog.hot-xxx.test/en/71 link-farm.test/links
+www.spam-mailer.test/en/820 m.buy-backlinks.test/es/20/ bulk-spam.test/de/7 seo-links-farm.test/en/31 ad-server.test/pixel
+www.tracking-ads.test/en/66 m.popup-ads.test/fr/12/ click-tracker.test/en/4 banner-track.test/de/9 free-crack.test/keygen
+www.warez-downloads.test/en/18 malware-drop.test/install phishing-login.test/verify win-free-prize.test/en/2
 """.split()
 ALLOWED = """
-daily-news.test/world/2021 blog.gardening.test/roses www.library.test/en/12 m.recipes.test/de/804/ museum.test/fr/61.html
-university.test/courses docs.software.test/en/318 www.weather.test/es/77 blog.travel.test/en/6 encyclopedia.test/fr/902
-school.test/timetable www.health-office.test/en/55 open-data.test/de/5 m.orchestra.test/es/3 www.chess-club.test/games
-science-review.test/articles m.thistle.test/en/404 www.thornton.test/fr/8 blog.heritage.test/de/41 tidewater.test/en/9
-athens.test/maps www.northern.test/en/820 blog.whitten.test/es/20/ m.internet-history.test/de/7 thunder.test/en/31
-lighthouse.test/visit www.stationery.test/en/66 m.thoughts.test/fr/12/ blog.weatherby.test/en/4 reading.test/de/9
-another.test/contact www.lending-library.test/en/18 gathering.test/events m.bathing-water.test/verify tithe.test/en/2
+city-library.test/books/1 www.townhall.test/en/12 m.recipes.test/de/804/ museum-of-glass.test/fr/61.html
+university.test/courses docs.opensoftware.test/en/318 www.weather-station.test/es/77 blog.travel-notes.test/en/6
+encyclopedia.test/fr/902 www.football-club.test/en/7 blog.gardening.test/de/3 bookshop.test/shop www.health-office.test/en/55
+opendata.test/de/5 m.orchestra.test/es/3 chess-club.test/en/8 science-review.test/en/404 www.river-watch.test/fr/8
+history-archive.test/de/41 m.mountain-huts.test/en/9 translation-forum.test/es/15 blog.old-maps.test/en/71
+nation-news.test/links www.education-board.test/en/820 m.bakery.test/es/20/ railway-times.test/de/7 the-reading-room.test/en/31
+lighthouse.test/visit www.stationery.test/en/66 m.thoughtful-cooking.test/fr/12/ weaving.test/en/4 bird-song.test/de/9
+harbour-master.test/contact www.lending-shelf.test/en/18 events-calendar.test/install mathematics.test/verify village-choir.test/en/2
 """.split()
 
 
