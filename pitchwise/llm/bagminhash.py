@@ -35,6 +35,7 @@ SLOTS = 256
 BAND_ROWS = 8
 SHARP_SLOTS = 2048
 SHARP_ROWS = 16
+COUNTERS = 1 << 20
 TOGETHER = 128
 TOGETHER_LENGTH = 400_000
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -260,27 +261,47 @@ def _compared_in_bands(spark: SparkSession, waiting: DataFrame, bags: DataFrame,
         waiting = waiting.where(F.col("place") > upto).drop("class_id").join(classes, "doc_id", "left")
 
 
+def _elements(bag: bytes) -> np.ndarray:
+    return np.frombuffer(bag, dtype=np.uint32).astype(np.int64)
+
+
+def _shingle_counts(bags: DataFrame) -> np.ndarray:
+    """How many texts hold the shingles of each of ``COUNTERS`` hash cells; its size never grows."""
+    listed = F.pandas_udf(lambda bag: bag.map(_elements), "array<long>")
+    cells = (bags.select(F.explode(listed("bag")).alias("shingle"))
+             .groupBy((F.col("shingle") % COUNTERS).cast("int").alias("cell")).agg(F.count("*").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return counts
+
+
 def _sharing_rarest(spark: SparkSession, waiting: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """Pairs (``a``, ``b``) of different classes that can be similar, judged by their rarest shingles.
 
     With shingles ordered from rare to common, two similar bags share one so early
-    that enough of both is left after it. In each band only the texts outside its
-    largest class ask, which covers every pair of different classes.
+    that enough of both is left after it. Any common order finds every such pair, so
+    counts per hash cell will do. In each band only the texts outside its largest
+    class ask, which covers every pair of different classes.
     """
-    @F.pandas_udf("array<long>")
-    def elements(bag: pd.Series) -> pd.Series:
-        return bag.map(lambda b: np.frombuffer(b, dtype=np.uint32).astype(np.int64))
-
     largest = (waiting.groupBy("band", "value", "class_id").agg(F.count("*").alias("n"))
                .groupBy("band", "value").agg(F.max(F.struct("n", "class_id")).alias("largest")))
     texts = (waiting.join(largest, ["band", "value"]).groupBy("doc_id", "class_id", "size")
              .agg(F.some(F.expr("class_id != largest.class_id")).alias("asks")))
-    shingle = materialize(spark, texts.join(bags, "doc_id").select(
-        "doc_id", "class_id", "size", "asks", F.explode(elements("bag")).alias("shingle")), "shingles")
-    rarest = W.partitionBy("doc_id").orderBy("n", "shingle")
-    early = materialize(spark, shingle.join(shingle.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
-                        .withColumn("left", F.col("size") + 1 - F.row_number().over(rarest))
-                        .where(F.col("left") >= F.col("size") * threshold - 1e-6).drop("n"), "rarest")
+    texts = materialize(spark, texts.join(bags, "doc_id"), "asking")
+    counts = spark.sparkContext.broadcast(_shingle_counts(texts))
+
+    @F.pandas_udf("array<long>")
+    def rarest(bag: pd.Series) -> pd.Series:
+        def first(packed: bytes) -> np.ndarray:
+            shingle = _elements(packed)
+            order = np.lexsort((shingle, counts.value[shingle % COUNTERS]))
+            return shingle[order[:int(len(shingle) * (1 - threshold) + 1e-6) + 1]]
+        return bag.map(first)
+
+    early = materialize(spark, texts.select("doc_id", "class_id", "size", "asks",
+                                            F.posexplode(rarest("bag")).alias("before", "shingle"))
+                        .withColumn("left", F.col("size") - F.col("before")).drop("before"), "rarest")
+    counts.unpersist()
     other = early.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "class_id", "size", "left")])
     enough = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - 1e-6
     return (early.where("asks").join(other, "shingle").where("class_id != other_class_id")
