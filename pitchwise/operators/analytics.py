@@ -8,6 +8,9 @@ feature table (or a result derived from it) and return a DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,6 +153,51 @@ def _unpivot_types(pivot: DataFrame, keys: list[str]) -> DataFrame:
     return pivot.unpivot(keys, list(TYPES), "pitch_type", "value")
 
 
+def exact_quantiles(values: DataFrame, keys: list[str], column: str,
+                    shares: dict[str, float], cells: int = 1024) -> DataFrame:
+    """Linearly interpolated quantiles of ``column`` per group, one column per entry of ``shares``.
+
+    Equal values are counted first. The range of each group is cut into ``cells``
+    equal parts, whose sizes tell in which of them a wanted rank lies; only the
+    values of those parts are ordered, so no task or buffer holds a whole group.
+    ``keys`` must not be null; null values are left out, and a group without
+    values has no row.
+    """
+    counted = values.where(F.col(column).isNotNull()).groupBy(*keys, F.col(column).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    ranges = counted.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+                                        F.sum("_n").alias("_all"))
+    part = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
+        F.floor((F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * (cells - 1))).cast("int")
+    placed = counted.join(ranges, keys).withColumn("_cell", part)
+    before = Window.partitionBy(*keys).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (placed.groupBy(*keys, "_cell", "_all").agg(F.sum("_n").alias("_size"))
+             .withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))))
+    last = F.col("_all") - 1
+    ranks = {(name, end): rule(last * F.lit(float(share))) for name, share in shares.items()
+             for end, rule in (("low", F.floor), ("high", F.ceil))}
+
+    def holds(start: Column, size: Column) -> list[Column]:
+        return [(rank >= start) & (rank < start + size) for rank in ranks.values()]
+
+    wanted = sizes.where(reduce(or_, holds(F.col("_start"), F.col("_size")))).drop("_all", "_size")
+    inside = (Window.partitionBy(*keys, "_cell").orderBy("_v")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ordered = placed.join(wanted, [*keys, "_cell"]).withColumn(
+        "_first", F.col("_start") + F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    found = ordered.groupBy(*keys, "_all").agg(*[
+        F.max(F.when(hit, F.col("_v"))).alias(f"_{name}_{end}")
+        for (name, end), hit in zip(ranks, holds(F.col("_first"), F.col("_n")))])
+
+    def between(name: str) -> Column:
+        low, high = F.col(f"_{name}_low"), F.col(f"_{name}_high")
+        at = last * F.lit(float(shares[name]))
+        return F.when(low == high, low).otherwise(
+            (F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+    return found.select(*keys, *[between(name).alias(name) for name in shares])
+
+
 def mix_histogram(features: DataFrame, min_pitches: int = MIN_PITCHES,
                   bins: int | None = None) -> DataFrame:
     """Histogram of qualified pitchers' percents per (season, type).
@@ -162,16 +210,17 @@ def mix_histogram(features: DataFrame, min_pitches: int = MIN_PITCHES,
     values = _unpivot_types(pitcher_mix_pivot(features, min_pitches),
                             ["season", "pitcher_name"])
     stats = values.groupBy("season", "pitch_type").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+    stats = stats.join(exact_quantiles(values, ["season", "pitch_type"], "value",
+                                       {"_q25": 0.25, "_q75": 0.75}), ["season", "pitch_type"])
     span = F.col("hi") - F.col("lo")
-    iqr = F.col("_q")[1] - F.col("_q")[0]
+    iqr = F.col("_q75") - F.col("_q25")
     sturges = span / (F.log2(F.col("n")) + 1)
     fd = 2 * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3))
     width = F.when(iqr > 0, F.least(sturges, fd)).otherwise(sturges)
     auto_bins = F.when(span == 0, F.lit(1)).otherwise(F.ceil(span / width)).cast("int")
     n_bins = F.when(span == 0, F.lit(1)).otherwise(F.lit(bins)) if bins else auto_bins
-    stats = stats.withColumn("b", n_bins).drop("_q")
+    stats = stats.withColumn("b", n_bins).drop("_q25", "_q75")
 
     def edge(k: Column) -> Column:
         return F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(

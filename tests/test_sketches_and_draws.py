@@ -1,16 +1,39 @@
-"""Approximate quartiles against exact ranks, and the seeded cohort draw."""
+"""Exact and approximate quartiles against sorted values, and the seeded cohort draw."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from pitchwise.functions.vocab import TYPES
+from pitchwise.operators.analytics import exact_quantiles
 from pitchwise.plans import mix
 
 
+@pytest.mark.parametrize("cells", [1, 2, 1024])
+def test_exact_quantiles_match_sorted_values(spark, cells):
+    rng = np.random.default_rng(3)
+    groups = {
+        "spread": rng.uniform(-5, 90, 501).tolist(),
+        "mostly zero": [0.0] * 300 + rng.exponential(3, 101).tolist(),
+        "one far value": [*rng.normal(size=200).tolist(), 1e9],
+        "ties": [float(v) for v in rng.integers(0, 4, 42)],
+        "constant": [7.5] * 6, "pair": [1.0, 2.0], "single": [3.25],
+    }
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("pair", None), ("only null", None)]
+    values = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    shares = {"least": 0.0, "low": 0.25, "mid": 0.5, "high": 0.9, "most": 1.0}
+    found = {r["g"]: r for r in exact_quantiles(values, ["g"], "x", shares, cells).collect()}
+    assert set(found) == set(groups)
+    for g, held in groups.items():
+        for name, p in shares.items():
+            assert found[g][name] == pytest.approx(np.quantile(held, p), rel=1e-12), (g, name)
+    assert exact_quantiles(values.limit(0), ["g"], "x", shares, cells).count() == 0
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.001"])
 def test_quartiles_are_values_within_the_rank_bound(spark, odd_dir, tiny_dir, which):
     d = odd_dir if which == "odd" else tiny_dir
