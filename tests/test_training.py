@@ -32,10 +32,10 @@ def split(spark):
 CONFIG = tr.TrialConfig(16, 0.0, 16, 0.0, 1e-2)
 
 
-def test_training_beats_the_prior_with_several_partitions(spark, split, scratch):
+def test_training_beats_the_prior_with_several_shards(spark, split, scratch):
     train, val = split
     state = tr.fit_trials(spark, train, val, {1: CONFIG}, 6, 64, 8, None, 7, scratch,
-                          partitions=4)[0]
+                          shards=4)[0]
     assert state.epochs == 8
     assert [h[0] for h in state.history] == list(range(1, 9))
     prior = nn.prior_log_loss(train, val)
@@ -48,9 +48,9 @@ def test_trials_trained_side_by_side_match_trials_trained_alone(spark, split, sc
     train, val = split
     other = tr.TrialConfig(8, 0.1, 8, 0.0, 5e-3)
     together = tr.fit_trials(spark, train, val, {1: CONFIG, 2: other}, 6, 64, 3, None, 7,
-                             f"{scratch}/both", partitions=2)
+                             f"{scratch}/both", shards=2)
     alone = tr.fit_trials(spark, train, val, {2: other}, 6, 64, 3, None, 7,
-                          f"{scratch}/alone", partitions=2)
+                          f"{scratch}/alone", shards=2)
     both = {s.trial: s for s in together}
     np.testing.assert_allclose([h[2] for h in both[2].history],
                                [h[2] for h in alone[0].history], rtol=1e-9)
@@ -60,7 +60,7 @@ def test_early_stopping_stops_after_patience_epochs_without_improvement(spark, s
     train, val = split
     # A large step makes validation loss stall quickly.
     state = tr.fit_trials(spark, train, val, {1: tr.TrialConfig(16, 0.0, 16, 0.0, 0.05)},
-                          6, 64, 50, 3, 7, scratch, partitions=2)[0]
+                          6, 64, 50, 3, 7, scratch, shards=2)[0]
     losses = [h[2] for h in state.history]
     best = int(np.argmin(losses)) + 1
     assert state.best_epoch == best
@@ -103,3 +103,47 @@ def test_search_resumes_and_best_trial_is_the_lowest_loss(spark, split, scratch)
     best = tr.best_trial(first).first()
     assert best["best_val_loss"] == min(r["best_val_loss"] for r in rows)
     assert all(math.isfinite(r["best_val_loss"]) for r in rows)
+
+
+def test_averaging_in_levels_equals_one_weighted_mean(spark):
+    rng = np.random.default_rng(4)
+    shards = tr.STATES_TOGETHER * 3 + 5
+    rows, nets = [], {1: [], 2: []}
+    for trial in nets:
+        for shard in range(shards):
+            if shard % 7 == 3:
+                continue  # a shard without rows sends no state
+            net, n = nn.init_network(3, 4, 4, tr.N_CLASSES, rng), int(rng.integers(1, 5000))
+            nets[trial].append((n, net))
+            rows.append((trial, shard, n, float(n), tr._pack(tr._state_arrays(net, {"t": 5}))))
+    found = tr.averaged(spark.createDataFrame(rows, tr._STATE_SCHEMA), shards).collect()
+    assert sorted(r["trial"] for r in found) == [1, 2]
+    for r in found:
+        counts = [n for n, _ in nets[r["trial"]]]
+        assert r["n"] == sum(counts) == r["loss_sum"]
+        net, adam = tr._split_state(tr._unpack(r["state"]))
+        assert adam["t"] == 5
+        for layer in nn.LAYERS:
+            flat = np.average([x[layer] for _, x in nets[r["trial"]]], axis=0, weights=counts)
+            np.testing.assert_allclose(net[layer], flat, rtol=1e-10, atol=1e-14)
+
+
+def test_weights_do_not_depend_on_how_rows_and_tasks_are_spread(spark, split, scratch):
+    train, val = split
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for spread in (1, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", str(spread))
+            found.append(tr.fit_trials(spark, train.repartition(spread), val, {1: CONFIG}, 6, 64, 2, None, 7,
+                                       f"{scratch}/{spread}", shards=3)[0])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for layer in nn.LAYERS:
+        np.testing.assert_array_equal(found[0].net[layer], found[1].net[layer])
+
+
+def test_shard_count_follows_the_rows_and_is_kept(spark, scratch):
+    assert [tr.training_shards(n, 1024) for n in (0, 9000, 100_000, 10**12)] == [1, 1, 12, tr.MAX_SHARDS]
+    assert tr.training_shards(100_000, 4096) == 3
+    assert tr.stored_shards(spark, scratch, 5) == 5
+    assert tr.stored_shards(spark, scratch, 9) == 5
