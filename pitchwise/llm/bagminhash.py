@@ -267,9 +267,17 @@ def _elements(bag: bytes) -> np.ndarray:
 
 def _shingle_counts(bags: DataFrame) -> np.ndarray:
     """How many texts hold the shingles of each of ``COUNTERS`` hash cells; its size never grows."""
-    listed = F.pandas_udf(lambda bag: bag.map(_elements), "array<long>")
-    cells = (bags.select(F.explode(listed("bag")).alias("shingle"))
-             .groupBy((F.col("shingle") % COUNTERS).cast("int").alias("cell")).agg(F.count("*").alias("n")).toArrow())
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for bag in batch["bag"]:
+                cell, n = np.unique(_elements(bag) % COUNTERS, return_counts=True)
+                held[cell] += n
+        cell = np.flatnonzero(held)
+        yield pd.DataFrame({"cell": cell, "n": held[cell]})
+
+    cells = (bags.select("bag").mapInPandas(count, "cell long, n long")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(COUNTERS, dtype=np.int64)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
