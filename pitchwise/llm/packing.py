@@ -9,9 +9,9 @@ optimisation costs the same for a thousand documents and for a trillion:
    multiset of lengths that fits a sequence) so that all pieces are covered by
    the fewest sequences. It is solved by multiplicative weights: lengths that
    lag behind become dearer, and a knapsack dynamic program prices patterns.
-3. The fractional solution is rounded down to pieces that exist; what is left
-   goes through the program again and finally into the fullest sequence with
-   room.
+3. The fractional solution is rounded down to pieces that exist, in patterns
+   that leave hardly any room; what is left goes through the program again. The
+   last pieces, about one in a hundred, go into the fullest sequence with room.
 4. Every length's pieces are numbered across the cluster and read their
    sequence and offset from the plan.
 """
@@ -101,28 +101,35 @@ def _fractional(counts: np.ndarray, capacity: int, rounds: int, step: float) ->
     return uses
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 12, phases: int = 6,
+def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 12, phases: int = 40,
                    step: float = 0.5) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns and how many sequences use each; ``counts[n]`` pieces have n tokens."""
+    """Patterns and how many sequences use each; ``counts[n]`` pieces have n tokens.
+
+    Patterns of few long pieces are used first, so that short ones are there to
+    fill the gaps at the end. Where the last patterns took pieces that the rest
+    would have needed, they are dissolved again, but only if that saves a sequence.
+    """
     left = counts.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = []
     for _ in range(phases):
-        if left.sum() == 0:
-            break
-        placed = 0
-        for pattern, use in _fractional(left, capacity, rounds, step).most_common():
+        uses = _fractional(left, capacity, rounds, step)
+        before = len(plan)
+        for pattern, use in sorted(uses.items(), key=lambda used: (len(used[0]), -used[1])):
             items = Counter(pattern)
             times = min(max(1, int(use)), *(int(left[a]) // b for a, b in items.items()))
-            if times > 0 and sum(pattern) >= 0.995 * capacity:
+            if times > 0 and sum(pattern) >= 0.998 * capacity:
                 plan.append((pattern, times))
-                placed += times
                 for a, b in items.items():
                     left[a] -= b * times
-        if not placed:
+        if len(plan) == before or left.sum() <= 0.01 * counts.sum():
             break
-    plan += _best_fit(left, capacity)
-    plain = _best_fit(counts, capacity)  # wins now and then where few pieces leave little to choose from
-    return min(plan, plain, key=lambda patterns: sum(times for _, times in patterns))
+    full = plan + _best_fit(left, capacity)
+    for kept in sorted({len(plan) * part // 16 for part in range(1, 16)} - {0}, reverse=True):
+        for pattern, times in plan[kept:]:
+            np.add.at(left, list(pattern), times)
+        del plan[kept:]
+        full = min(full, plan + _best_fit(left, capacity), key=lambda patterns: sum(times for _, times in patterns))
+    return full
 
 
 def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
