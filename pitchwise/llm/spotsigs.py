@@ -86,29 +86,32 @@ def written(fingerprint: np.ndarray) -> str:
 def _neighbours(docs: DataFrame, rows_per_part: int) -> DataFrame:
     """Documents dealt to ranges of ``doc_id``, each range with the document that follows it.
 
-    In descending order the next document after a range's last is the first of
+    There are as many ranges as shuffle partitions, and more once they would pass
+    ``rows_per_part``; a range is found by binary search. In descending order the next document after a range's last is the first of
     the range below; the lowest range is followed by the highest document.
     """
     ids = docs.select("doc_id")
-    parts = max(1, -(-ids.count() // rows_per_part))
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-ids.count() // rows_per_part))
     edges = ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    edges = sorted({int(e) for e in edges})
-    part = F.lit(0)
-    if edges:
-        below = F.array(*map(F.lit, edges))
-        part = F.size(F.filter(below, lambda e: e < F.col("doc_id")))
+    edges = np.unique(np.array(edges, dtype=np.int64))
+
+    @F.pandas_udf("int")
+    def range_of(doc_ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, doc_ids.to_numpy(dtype=np.int64)))
+
+    part = range_of(F.coalesce("doc_id", F.lit(-2**63)))
     tops = {r["part"]: r["top"] for r in ids.groupBy(part.alias("part")).agg(F.max("doc_id").alias("top")).collect()}
     order = sorted(tops)
     follows = docs.sparkSession.createDataFrame(  # one row per range
         [(order[(i + 1) % len(order)], tops[p]) for i, p in enumerate(order)], "also int, doc_id long")
-    own = docs.select("doc_id", "text", part.cast("int").alias("part"), F.lit(False).alias("guest"))
+    own = docs.select("doc_id", "text", part.alias("part"), F.lit(False).alias("guest"))
     guests = docs.join(F.broadcast(follows), "doc_id").select("doc_id", "text", F.col("also").alias("part"),
                                                               F.lit(True).alias("guest"))
     return (own.union(guests).repartition(max(len(order), 1), "part")
             .sortWithinPartitions("part", "guest", F.desc("doc_id"), "text"))
 
 
-def fingerprints(docs: DataFrame, rows_per_part: int = 5000) -> DataFrame:
+def fingerprints(docs: DataFrame, rows_per_part: int = 200_000) -> DataFrame:
     """Fingerprint of every text and of an edited copy of it, with their likeness.
 
     The edited copy has the last third of the text's characters replaced by as
