@@ -367,7 +367,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that stand for their class, with all their columns."""
-    classes = near_duplicates(spark, docs, threshold)
-    gone = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The first row of each class, with all its columns.
+
+    Rows are numbered once and compared by that number, so a repeated row goes
+    like any other copy, and rows with equal or null ``doc_id`` are told apart.
+    """
+    rows = materialize(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                       "numbered")
+    classes = near_duplicates(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"), threshold)
+    gone = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row"))
+    return rows.join(gone, "row", "left_anti").select("doc.*")
