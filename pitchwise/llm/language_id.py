@@ -21,6 +21,7 @@ from pitchwise.llm.common import sampled_by_class
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 SPACE = 32
+NEAR_ENOUGH = 0.45
 
 
 @lru_cache(maxsize=1)
@@ -99,3 +100,16 @@ def language(profiles: Profiles, text: Column) -> Column:
         return pd.DataFrame([profiles.classify(t) for t in texts], columns=["lang_pred", "score"])
 
     return classify(text)
+
+
+def least_score(profiles: Profiles, docs: DataFrame, per_language: int = 1000) -> float:
+    """The score below which a text is in none of the learned languages.
+
+    That is ``NEAR_ENOUGH`` times the median score of about ``per_language``
+    documents of each ``lang``, which should not be those the profiles were
+    learned from. Without such documents it is 0.
+    """
+    sample = sampled_by_class(docs.where("text is not null").select("doc_id", "lang", "text"),
+                              "doc_id", "lang", per_language)
+    found = sample.select(language(profiles, F.col("text")).alias("found")).where(F.col("found.lang_pred") != UNKNOWN)
+    return NEAR_ENOUGH * (found.agg(F.median("found.score")).first()[0] or 0.0)
