@@ -12,8 +12,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitchwise.functions.vocab import SOURCE_COLUMNS
 from pitchwise.operators import network as nn
+from pitchwise.operators import prepare as prep
 from pitchwise.operators import training as tr
+from pitchwise.operators.features import column_type
+from pitchwise.plans.model import prepare_training_set
 
 
 def _rows(spark, n: int, seed: int):
@@ -147,3 +151,34 @@ def test_shard_count_follows_the_rows_and_is_kept(spark, scratch):
     assert tr.training_shards(100_000, 4096) == 3
     assert tr.stored_shards(spark, scratch, 5) == 5
     assert tr.stored_shards(spark, scratch, 9) == 5
+
+
+def test_features_are_computed_once_for_a_scaled_set(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    columns = dict.fromkeys((*prep.KEY, "season", "raw_pitch_type", "pitch_type", *SOURCE_COLUMNS["full"]))
+    rows = spark.range(200).select(*[F.col("id").cast("string").cast(column_type(c)).alias(c)
+                                     if column_type(c) in ("int", "bigint", "double")
+                                     else F.lit("1").cast(column_type(c)).alias(c) for c in columns])
+    prepared = prepare_training_set(spark, rows.mapInPandas(count, rows.schema), "full")
+    assert prepared.rows.count() == computed.value == 200
+    inputs = np.array([r["features"] for r in prepared.train.collect()])
+    np.testing.assert_allclose(inputs.mean(axis=0), 0, atol=1e-9)
+    assert set(np.round(inputs.std(axis=0), 9)) == {0.0, 1.0}
+
+
+def test_batches_computed_in_the_same_arrays_do_not_mix():
+    rng, scratch = np.random.default_rng(3), nn.Scratch()
+    net = nn.init_network(6, 8, 5, tr.N_CLASSES, rng)
+    for n in (64, 64, 10, 64):
+        x, y = rng.normal(size=(n, 6)), rng.integers(0, tr.N_CLASSES, n)
+        shared = nn.loss_and_grads(net, x, y, 0.2, 0.1, np.random.default_rng(n), scratch)
+        fresh = nn.loss_and_grads(net, x, y, 0.2, 0.1, np.random.default_rng(n))
+        assert shared[0] == fresh[0]
+        for layer in nn.LAYERS:
+            np.testing.assert_array_equal(shared[1][layer], fresh[1][layer])
