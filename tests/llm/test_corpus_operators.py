@@ -232,6 +232,22 @@ def test_languages_and_texts_without_letters(spark):
     assert language_id.learn_profiles(table.limit(0)).classify("the")[0] == "und"
 
 
+def test_every_document_counts_for_profiles_and_least_score(spark):
+    # made up for the test: letters a and b fill the texts, and each text has a letter of its own
+    own = [chr(0x4E00 + i) for i in range(3000)]
+    rows = [(i, f"{c} ab", "en") for i, c in enumerate(own)] + [(9000, "ba", "de"), (9001, None, "de"), (9002, "c", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    profiles = language_id.learn_profiles(table, size=4000)
+    assert set(map(ord, own)) <= set(profiles.grams.tolist())
+    profiles = language_id.learn_profiles(table)
+    scores = {lang: [profiles.classify(t)[1] for _, t, known in rows if t and known == lang] for lang in ("en", "de")}
+    weights = [(s, 1 / len(of)) for of in scores.values() for s in of]
+    middle = language_id.least_score(profiles, table) / language_id.NEAR_ENOUGH
+    assert sum(w for s, w in weights if s < middle - 1e-4) <= 1 + 1e-6
+    assert sum(w for s, w in weights if s > middle + 1e-4) <= 1 + 1e-6
+    assert language_id.least_score(profiles, table.limit(0)) == 0.0
+
+
 def test_toxicity_of_unseen_texts_and_spellings():
     rng = random.Random(4)
     clean = [sentence(rng, 40) for _ in range(160)]
