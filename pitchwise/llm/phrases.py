@@ -32,6 +32,8 @@ TOKEN = re.compile(rf"[^ \t{BREAKS}]+|[{BREAKS}]")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 COUNTED_TOGETHER = 1_000_000
 MERGED_TOGETHER = 6_000_000
+STRIPES_TOGETHER = 10_000
+BLOCKS_TOGETHER = 256
 CELL_BITS = 26
 BLOCK_BITS = 12
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -82,7 +84,7 @@ def phrase_cells(lang: str, numbers: np.ndarray, hashes: np.ndarray,
     With the table of ``frequent`` counters only phrases that may be frequent
     come out, that is, those whose every part may be.
     """
-    starts = np.flatnonzero(numbers)
+    starts = np.flatnonzero(numbers).astype(np.int32)
     rolled = hashes[numbers[starts]] + np.uint64(xxhash.xxh3_64_intdigest(lang))
     for length in range(1, LONGEST + 1):
         if length > 1:
@@ -91,8 +93,12 @@ def phrase_cells(lang: str, numbers: np.ndarray, hashes: np.ndarray,
             if frequent is not None:
                 going &= alive[starts + 1]
             starts, rolled = starts[going], rolled[going] * GOLDEN + hashes[following[going]]
-        mixed = (rolled ^ (rolled >> np.uint64(31))) * MIX
-        cells = (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+        mixed = rolled >> np.uint64(31)
+        mixed ^= rolled
+        mixed *= MIX
+        mixed >>= np.uint64(64 - CELL_BITS)
+        cells = mixed.astype(np.int32)
+        del mixed
         if frequent is not None:
             known = (frequent[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
             starts, rolled, cells = starts[known], rolled[known], cells[known]
@@ -117,11 +123,10 @@ def frequent_cells(spark: SparkSession, texts: DataFrame, least: int) -> np.ndar
                 for _, cells in phrase_cells(lang, numbers, hashes):
                     cells, counts = np.unique(cells, return_counts=True)
                     table[cells] = np.minimum(table[cells] + counts, top)
-        used = np.flatnonzero(table)
-        edges = np.searchsorted(used, np.arange(0, len(table) + 1, block))
-        for first in range(0, len(edges) - 1, 1024):
-            parts = [(b, used[edges[b]:edges[b + 1]]) for b in range(first, min(first + 1024, len(edges) - 1))]
-            yield pd.DataFrame([(b, (cells - b * block).astype(np.uint16).tobytes(), table[cells].tobytes())
+        tables = table.reshape(-1, block)
+        for first in range(0, len(tables), BLOCKS_TOGETHER):
+            parts = [(b, np.flatnonzero(tables[b])) for b in range(first, min(first + BLOCKS_TOGETHER, len(tables)))]
+            yield pd.DataFrame([(b, cells.astype(np.uint16).tobytes(), tables[b][cells].tobytes())
                                 for b, cells in parts if len(cells)], columns=["block", "cells", "counts"])
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,6 +147,37 @@ def frequent_cells(spark: SparkSession, texts: DataFrame, least: int) -> np.ndar
     return bits.reshape(-1)
 
 
+def partial_stripes(lang: str, numbers: np.ndarray, spelled: list[str], hashes: np.ndarray,
+                    frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Stripes of some numbered texts of one language."""
+    yield pd.DataFrame({"lang": [lang], "prefix": [""], "nexts": [[""]], "counts": [[np.count_nonzero(numbers)]]})
+    prefix_of, prefixes = np.zeros(len(numbers), dtype=np.int32), np.zeros((1, 0), dtype=np.int32)
+    for length, (starts, _) in enumerate(phrase_cells(lang, numbers, hashes, frequent), 1):
+        if not len(starts):
+            return
+        pairs, phrase, counts = np.unique(prefix_of[starts] * np.int64(len(spelled)) + numbers[starts + length - 1],
+                                          return_inverse=True, return_counts=True)
+        prefix_of[starts] = phrase
+        del phrase
+        owners, nexts = pairs // len(spelled), (pairs % len(spelled)).astype(np.int32)
+        yield from spelled_stripes(lang, prefixes, owners, nexts, counts, spelled)
+        prefixes = np.column_stack((prefixes[owners], nexts))
+
+
+def spelled_stripes(lang: str, prefixes: np.ndarray, owners: np.ndarray, nexts: np.ndarray, counts: np.ndarray,
+                    spelled: list[str]) -> Iterator[pd.DataFrame]:
+    """Words are put in place of numbers for some stripes at a time, as they take many times the memory."""
+    edges = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
+    for at in range(0, len(edges) - 1, STRIPES_TOGETHER):
+        some = edges[at:at + STRIPES_TOGETHER + 1]
+        within = [*zip(some[:-1], some[1:])]
+        yield pd.DataFrame({
+            "lang": lang,
+            "prefix": [" ".join([spelled[n] for n in words]) for words in prefixes[owners[some[:-1]]].tolist()],
+            "nexts": [[spelled[n] for n in nexts[a:b].tolist()] for a, b in within],
+            "counts": [counts[a:b] for a, b in within]})
+
+
 def stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Partial stripes of the phrases that may be frequent.
 
@@ -153,23 +189,7 @@ def stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         for words, by_lang in numbered_texts(batches, MERGED_TOGETHER):
             hashes = words.hashes()
             for lang, numbers in by_lang.items():
-                yield from partial_stripes(lang, numbers, words.spelled, hashes)
-
-    def partial_stripes(lang: str, numbers: np.ndarray, spelled: list[str], hashes: np.ndarray):
-        prefix_of, prefixes = np.zeros(len(numbers), dtype=np.int32), [""]
-        yield pd.DataFrame({"lang": [lang], "prefix": [""], "nexts": [[""]], "counts": [[np.count_nonzero(numbers)]]})
-        for length, (starts, _) in enumerate(phrase_cells(lang, numbers, hashes, shared.value), 1):
-            if not len(starts):
-                return
-            pairs, phrase, counts = np.unique(prefix_of[starts] * np.int64(len(spelled)) + numbers[starts + length - 1],
-                                              return_inverse=True, return_counts=True)
-            owners, nexts = pairs // len(spelled), [spelled[n] for n in pairs % len(spelled)]
-            first = np.flatnonzero(np.diff(owners, prepend=-1))
-            yield pd.DataFrame({"lang": lang, "prefix": [prefixes[o] for o in owners[first]],
-                                "nexts": [nexts[a:b] for a, b in zip(first, [*first[1:], len(pairs)])],
-                                "counts": np.split(counts, first[1:])})
-            prefix_of[starts] = phrase
-            prefixes = [f"{prefixes[o]} {n}" if length > 1 else n for o, n in zip(owners, nexts)]
+                yield from partial_stripes(lang, numbers, words.spelled, hashes, shared.value)
 
     return texts.mapInPandas(run, STRIPE_SCHEMA)
 

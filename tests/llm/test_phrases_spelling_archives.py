@@ -12,6 +12,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from pitchwise.llm import phrases, spelling, warc
@@ -67,6 +69,20 @@ def test_phrases_match_brute_force(spark, texts):
     assert phrases.collocations(spark, docs_of(spark, [])).count() == 0
 
 
+def test_stripes_are_spelled_out_some_at_a_time():
+    words = [f"w{n}" for n in range(phrases.STRIPES_TOGETHER + 500)]
+    batch = pd.DataFrame({"lang": ["en", "en"], "text": [" ".join(words)] * 2})
+    (known, by_lang), = phrases.numbered_texts([batch], 10**6)
+    all_frequent = np.full((1 << phrases.CELL_BITS) // 8, 255, dtype=np.uint8)
+    frames = [*phrases.partial_stripes("en", by_lang["en"], known.spelled, known.hashes(), all_frequent)]
+    assert max(map(len, frames)) == phrases.STRIPES_TOGETHER
+    found = Counter()
+    for frame in frames[1:]:
+        for prefix, nexts, counts in zip(frame["prefix"], frame["nexts"], frame["counts"]):
+            found.update({f"{prefix} {word}".strip(): int(n) for word, n in zip(nexts, counts)})
+    assert found == {" ".join(words[at:at + size]): 2 for size in range(1, 5) for at in range(len(words) - size + 1)}
+
+
 def test_phrase_that_nearly_always_continues_is_dropped(spark):
     rows = [(i, "red green blue" if i < 8 else "red green", "en") for i in range(10)]
     found = {r["phrase"]: r["score"] for r in phrases.collocations(spark, docs_of(spark, rows), least=5).collect()}
