@@ -113,3 +113,23 @@ def test_row_log_loss_normalises_and_clips(spark):
     got = [r["l"] for r in df.select(nn.row_log_loss(df["p"], df["i"]).alias("l")).collect()]
     assert got[0] == pytest.approx(-np.log(0.6))
     assert got[1] == pytest.approx(-np.log(nn.CLIP))
+
+
+def test_a_flat_network_takes_the_same_steps_as_its_layers():
+    net, state, flat_state = _small_net(), {}, {}
+    flat, flat_grads = nn.flat_network(net), np.empty(nn.flat_network(net).shape)
+    views, grads = nn.layer_views(flat, 5, 4, 3, 9), nn.layer_views(flat_grads, 5, 4, 3, 9)
+    x, y = _data(n=32)
+    for step in range(5):
+        _, expected = nn.loss_and_grads(net, x, y, 0.3, 0.2, np.random.default_rng(step))
+        nn.loss_and_grads(views, x, y, 0.3, 0.2, np.random.default_rng(step), grads=grads)
+        nn.adam_step(net, expected, state, 1e-2)
+        nn.adam_step({"all": flat}, {"all": flat_grads}, flat_state, 1e-2)
+    for layer in nn.LAYERS:
+        np.testing.assert_array_equal(views[layer], net[layer])
+
+
+def test_dropped_units_are_those_with_a_draw_below_the_share():
+    for drop in (0.05, 0.1, 0.5):
+        kept = nn._kept(3 * nn.DRAWN_TOGETHER + 7, drop, np.random.default_rng(4))
+        np.testing.assert_array_equal(kept, np.random.default_rng(4).random(len(kept)) >= drop)
