@@ -157,6 +157,28 @@ def test_shard_cuts_need_no_more_capacity_than_brute_force(spark, heavy):
     assert max(held.values()) <= low
 
 
+def test_search_adds_common_and_rare_terms_and_orders_copies_by_id():
+    rng = random.Random(3)
+    made_up = [" ".join(rng.choices(["the", "of", *(f"w{n}" for n in range(300))], [200, 90, *[1] * 300], k=40))
+               for _ in range(500)]
+    made_up += made_up[:40] * 3
+    ids = rng.sample(range(10_000), len(made_up))
+    counted = [search.term_counts(text) for text in made_up]
+    frequency = Counter(term for terms, _ in counted for term in terms.tolist())
+    queries = search.Queries([*zip(ids, made_up)][:70], frequency, len(ids))
+    shard = search.Shard(ids, counted, queries.terms, 40.0)
+    assert 0 < len(shard.common) < len(queries.terms)
+    common = shard.common_scores(queries.each)
+    for row, (terms, weights) in zip(common, queries.each):
+        weight = dict(zip(queries.terms[terms].tolist(), weights))
+        scores = {i: sum(weight.get(t, 0) * n * 2.2 / (n + 1.2) for t, n in zip(found.tolist(), counts.tolist()))
+                  for i, (found, counts) in zip(ids, counted)}
+        expected = sorted(scores, key=lambda i: (-round(scores[i], 9), i))[:10]
+        found, values = shard.best(terms, weights, 10, 0.0, row)
+        assert found.tolist() == expected
+        assert values == pytest.approx([scores[i] for i in expected])
+
+
 def test_search_matches_brute_force(spark, docs, texts):
     split = [(t or "").lower().split() for t in texts]
     average = sum(map(len, split)) / len(split)
