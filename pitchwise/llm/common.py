@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -25,6 +29,27 @@ def materialize(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def free_unused_memory() -> None:
+    """Hand freed memory back to the system, where the C library can (glibc)."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def freeing_memory(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, which maps a task's batches, leaving a small Python worker behind.
+
+    Spark keeps Python workers for later tasks, and they keep what a task has
+    freed: often more than the next task needs, beside all others on the executor.
+    """
+    @wraps(run)
+    def freeing(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        free_unused_memory()
+
+    return freeing
+
+
 def held_out(key: str) -> Column:
     """True for the fifth of the keys kept away from model fitting."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS == 0

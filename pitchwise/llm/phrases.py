@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from pitchwise.llm.common import materialize
+from pitchwise.llm.common import freeing_memory, materialize
 
 LONGEST = 4
 BREAKS = ".,;:!?\n\x0B\x0C\r"
@@ -85,7 +85,8 @@ def phrase_cells(lang: str, numbers: np.ndarray, hashes: np.ndarray,
     come out, that is, those whose every part may be.
     """
     starts = np.flatnonzero(numbers).astype(np.int32)
-    rolled = hashes[numbers[starts]] + np.uint64(xxhash.xxh3_64_intdigest(lang))
+    rolled = hashes[numbers[starts]]
+    rolled += np.uint64(xxhash.xxh3_64_intdigest(lang))
     for length in range(1, LONGEST + 1):
         if length > 1:
             following = numbers[starts + length - 1]  # texts end in 0, so this stays inside
@@ -139,7 +140,7 @@ def frequent_cells(spark: SparkSession, texts: DataFrame, least: int) -> np.ndar
         yield pd.DataFrame([(b, np.packbits(table >= top, bitorder="little").tobytes())
                             for b, table in sums.items()], columns=["block", "bits"])
 
-    blocks = (texts.mapInPandas(count, "block int, cells binary, counts binary").repartition("block")
+    blocks = (texts.mapInPandas(freeing_memory(count), "block int, cells binary, counts binary").repartition("block")
               .mapInPandas(add, "block int, bits binary").collect())
     bits = np.zeros((1 << CELL_BITS) // 8, dtype=np.uint8).reshape(-1, block // 8)
     for row in blocks:
@@ -155,10 +156,13 @@ def partial_stripes(lang: str, numbers: np.ndarray, spelled: list[str], hashes:
     for length, (starts, _) in enumerate(phrase_cells(lang, numbers, hashes, frequent), 1):
         if not len(starts):
             return
-        pairs, phrase, counts = np.unique(prefix_of[starts] * np.int64(len(spelled)) + numbers[starts + length - 1],
-                                          return_inverse=True, return_counts=True)
-        prefix_of[starts] = phrase
-        del phrase
+        occurring = prefix_of[starts].astype(np.int64)
+        occurring *= len(spelled)
+        occurring += numbers[starts + length - 1]
+        # Looked up afterwards, as np.unique's own inverse takes several more arrays of this length.
+        pairs, counts = np.unique(occurring, return_counts=True)
+        prefix_of[starts] = np.searchsorted(pairs, occurring)
+        del occurring
         owners, nexts = pairs // len(spelled), (pairs % len(spelled)).astype(np.int32)
         yield from spelled_stripes(lang, prefixes, owners, nexts, counts, spelled)
         prefixes = np.column_stack((prefixes[owners], nexts))
@@ -191,7 +195,7 @@ def stripes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             for lang, numbers in by_lang.items():
                 yield from partial_stripes(lang, numbers, words.spelled, hashes, shared.value)
 
-    return texts.mapInPandas(run, STRIPE_SCHEMA)
+    return texts.mapInPandas(freeing_memory(run), STRIPE_SCHEMA)
 
 
 def merged_stripes(spark: SparkSession, docs: DataFrame, least: int) -> DataFrame:
